@@ -1,0 +1,24 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Larger inputs are left to the planner,
+    which sort-merges them or lets adaptive execution broadcast them from measured sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def left_join_all(base: DataFrame, others: list[DataFrame], on: str | list[str]) -> DataFrame:
+    """Fold of left joins of ``others`` onto ``base`` on the same key."""
+    out = base
+    for other in others:
+        out = out.join(other, on, "left")
+    return out
