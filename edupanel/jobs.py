@@ -5,11 +5,22 @@ session's output folder (see :mod:`edupanel.runtime`)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from edupanel import runtime
 
 from edupanel.plans import decisions as D
 from edupanel.plans import load as L
 from edupanel.plans import panel as PN
 from edupanel.plans import providers as P
+from edupanel.plans import quality as Q
+from edupanel.plans import runs as R
+from edupanel.plans import imputation as IM
+from edupanel.plans import calibration as C
+from edupanel.operators.mice import trace_frame
+from edupanel.operators.versioned import VersionedTable
+from edupanel.sources.csv import read_written_csv, write_csv
+from edupanel.streaming import jobs as S
 from edupanel.sources.tables import Tables
 
 
@@ -187,3 +198,183 @@ def provider_year_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, base: str) -> DataFrame:
     return PN.orphan_keys(Tables(spark, base))
+
+
+def _write_and_read_csv(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as headed CSV under the output folder and return the table read back."""
+    path = runtime.output_path(spark, name)
+    write_csv(df, path)
+    return read_written_csv(spark, path, df.schema)
+
+
+def panel_all(spark: SparkSession, base: str) -> DataFrame:
+    """The raw panel, written as headed CSV (nulls as empty fields) and returned."""
+    return _write_and_read_csv(spark, PN.panel_all(Tables(spark, base)), "raw_panel")
+
+
+def decision_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return _write_and_read_csv(spark, D.decision_counts(t.regulator_decisions(), t.provider_register()), "decision_counts")
+
+
+def decision_year_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    bad = D.year_quarantine(Tables(spark, base).regulator_decisions())
+    path = runtime.output_path(spark, "decision_year_quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- entry checks -----------------------------------------------------------------------------
+
+def _quarantined(spark: SparkSession, flagged: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    path = runtime.output_path(spark, name)
+    Q.write_split(flagged, path)
+    return spark.read.parquet(path).where(F.col("status") == "quarantine").select(*columns)
+
+
+def load_validation(spark: SparkSession, base: str) -> DataFrame:
+    flagged = Q.load_checks(Tables(spark, base).student_load())
+    return _quarantined(spark, flagged, "student_load_checked", flagged.columns)
+
+
+def staff_validation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    flagged = Q.staff_checks(t.academic_staff(), t.providers())
+    return _quarantined(spark, flagged, "academic_staff_checked", ["code_year", "provider_code", "ref_year", "issue"])
+
+
+def rates_validation(spark: SparkSession, base: str) -> DataFrame:
+    flagged = Q.rate_checks(Tables(spark, base))
+    path = runtime.output_path(spark, "rates_quarantine")
+    # One quarantine table per source: the failing rows, partitioned by source.
+    flagged.where(F.col("issue").isNotNull()).write.mode("overwrite").partitionBy("source").parquet(path)
+    return spark.read.parquet(path).select("source", "code_year", "rate", "issue")
+
+
+# --- imputation, calibration and runs ------------------------------------------------------------
+
+def panel_impute(spark: SparkSession, base: str) -> DataFrame:
+    return R.panel_impute(spark, base)
+
+
+def panel_impute_split(spark: SparkSession, base: str) -> DataFrame:
+    return R.panel_impute(spark, base, IM.SPLIT_BOUNDS, "split")
+
+
+def panel_impute_resume(spark: SparkSession, base: str) -> DataFrame:
+    """Same as panel_impute; its saved rounds let a stopped run continue where it ended."""
+    return R.panel_impute(spark, base)
+
+
+def mice_convergence_trace(spark: SparkSession, base: str) -> DataFrame:
+    return trace_frame(spark, R.imputed_panel(spark, base))
+
+
+def mice_final_models(spark: SparkSession, base: str) -> DataFrame:
+    return IM.models_frame(R.imputed_panel(spark, base))
+
+
+def _one_column(spark: SparkSession, base: str):
+    raw = PN.panel_all(Tables(spark, base))
+    filled = PN.mean_fill(raw.withColumn("_raw_ssr_all", F.col("ssr_all")))
+    return IM.one_column_fit(filled, raw, "ssr_all")
+
+
+def impute_one_column(spark: SparkSession, base: str) -> DataFrame:
+    return _one_column(spark, base)[1]
+
+
+def bayesian_ridge_fit(spark: SparkSession, base: str) -> DataFrame:
+    fit = _one_column(spark, base)[0]
+    rows = [(f, float(w)) for f, w in zip(fit.features, fit.coef)]
+    rows += [("intercept", fit.intercept), ("noise_precision", fit.alpha), ("weight_precision", fit.lambda_)]
+    return spark.createDataFrame(rows, "term string, value double")
+
+
+def impute_bounds_check(spark: SparkSession, base: str) -> DataFrame:
+    return R.impute_bounds_check(spark, base)
+
+
+def sector_benchmark_gap(spark: SparkSession, base: str) -> DataFrame:
+    return R.sector_benchmark_gap(spark, base)
+
+
+def staff_adjust(spark: SparkSession, base: str) -> DataFrame:
+    return R.staff_adjust(spark, base)
+
+
+def calibrate_mean_filled(spark: SparkSession, base: str) -> DataFrame:
+    return R.calibrate_mean_filled(spark, base)
+
+
+def staff_adjust_multiplier(spark: SparkSession, base: str) -> DataFrame:
+    return R.calibrate_mean_filled(spark, base, sessional_multiplier=2.0)
+
+
+def combined_run(spark: SparkSession, base: str) -> DataFrame:
+    return R.combined_run(spark, base)
+
+
+def split_run(spark: SparkSession, base: str) -> DataFrame:
+    return R.split_run(spark, base)
+
+
+def panel_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
+    return R.panel_partitioned_write(spark, base)
+
+
+# --- approximate summaries ------------------------------------------------------------------------
+
+def approx_field_load_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return L.approx_field_load_quantiles(Tables(spark, base).student_load())
+
+
+def approx_provider_count_by_field(spark: SparkSession, base: str) -> DataFrame:
+    return L.approx_provider_count_by_field(Tables(spark, base).student_load())
+
+
+# --- streams and merges ---------------------------------------------------------------------------
+
+def _state_folder(spark: SparkSession, base: str, name: str, inputs: list[str]) -> str:
+    paths = R._input_paths(spark, base, inputs)
+    return f"{runtime.checkpoint_root(spark)}/edupanel-streams/{name}-{runtime.fingerprint(spark, paths, name)}"
+
+
+def decision_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    folder = _state_folder(spark, base, "decision_counts", R.DECISION_INPUTS)
+    register = Tables(spark, base).provider_register()
+    return S.run_decision_counts_stream(spark, base, register, f"{folder}/checkpoint", f"{folder}/result")
+
+
+def decision_flags_stream(spark: SparkSession, base: str) -> DataFrame:
+    folder = _state_folder(spark, base, "decision_flags", R.DECISION_INPUTS)
+    register = Tables(spark, base).provider_register()
+    return S.run_decision_flags_stream(spark, base, register, f"{folder}/checkpoint", f"{folder}/result")
+
+
+def load_stream_totals(spark: SparkSession, base: str) -> DataFrame:
+    folder = _state_folder(spark, base, "load_totals", ["student_load"])
+    return S.run_load_totals_stream(spark, base, f"{folder}/checkpoint", f"{folder}/result")
+
+
+def decision_counts_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the decisions, delivered by publication year, into a count table."""
+    t = Tables(spark, base)
+    target = _state_folder(spark, base, "decision_counts_merged", R.DECISION_INPUTS)
+    decisions = t.regulator_decisions()
+    for delivery_id, delivery in D.deliveries_by_publication_year(decisions):
+        S.merge_decision_delivery(spark, target, delivery, t.provider_register(), delivery_id)
+    return VersionedTable(spark, target).read()
+
+
+def panel_year_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the panel into a table one reference year at a time."""
+    t = Tables(spark, base)
+    folder = _state_folder(spark, base, "panel_upsert", R.PANEL_INPUTS)
+    panel_path = f"{folder}/source_panel"
+    PN.panel_all(t).write.mode("overwrite").parquet(panel_path)
+    panel = spark.read.parquet(panel_path)
+    years = sorted(r[0] for r in panel.select("ref_year").distinct().collect())
+    for y in years:
+        S.upsert_panel_delivery(spark, f"{folder}/target", panel.where(F.col("ref_year") == y), f"ref_year={y}")
+    return VersionedTable(spark, f"{folder}/target").read().select(*PN.PANEL_COLUMNS)

@@ -1,0 +1,90 @@
+"""A keyed table kept as immutable versions plus an atomically replaced pointer file.
+
+Each commit writes a complete new version folder and then swaps ``_current.json``; readers
+only follow the pointer, so a failed or repeated commit never exposes a half-written table.
+The pointer also records which deliveries (or stream batches) the version includes, which
+makes re-applying one a no-op.  Without a table format that supports MERGE, this gives the
+same guarantees on any Hadoop-compatible file system.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from edupanel import runtime
+
+POINTER = "_current.json"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def pointer(self) -> dict | None:
+        text = runtime.read_text(self.spark, f"{self.path}/{POINTER}")
+        return json.loads(text) if text else None
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:08d}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        ptr = self.pointer()
+        if version is None:
+            if ptr is None:
+                return None
+            version = ptr["version"]
+        if version < 0:
+            return None
+        return self.spark.read.parquet(self.version_path(version))
+
+    def applied(self) -> set[str]:
+        ptr = self.pointer()
+        return set(ptr.get("applied", [])) if ptr else set()
+
+    def commit(self, df: DataFrame, version: int, parent: int, applied: Sequence[str]) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+        runtime.write_text(
+            self.spark,
+            f"{self.path}/{POINTER}",
+            json.dumps({"version": version, "parent": parent, "applied": sorted(set(applied))}),
+        )
+
+    def base_for(self, version: int) -> int:
+        """The version a commit numbered ``version`` builds on (its recorded parent on a replay)."""
+        ptr = self.pointer()
+        if ptr is None:
+            return -1
+        if ptr["version"] == version:
+            return ptr["parent"]
+        if ptr["version"] > version:
+            raise ValueError(f"{self.path}: version {version} is older than the current {ptr['version']}")
+        return ptr["version"]
+
+
+def _same_key(keys: Sequence[str], right_prefix: str):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"{right_prefix}{k}"))
+    return cond
+
+
+def replace_keys(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``current`` whose keys do not occur in ``updates``, plus all of ``updates``."""
+    if current is None:
+        return updates
+    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+    kept = current.join(upd_keys, _same_key(keys, "_u_"), "left_anti")
+    return kept.unionByName(updates)
+
+
+def add_counts(current: DataFrame | None, delta: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Key-wise sum of two count tables (a full outer merge; missing counts are 0)."""
+    if current is None:
+        return delta
+    both = current.unionByName(delta)
+    return both.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from edupanel.functions import text as T
 from edupanel.operators.flags import count_flags, count_true
-from edupanel.operators.joins import broadcast_if_small
 
 KEPT_TYPE = "Decision"
 KEPT_DECISION_TYPES = ["Registration", "Re-registration", "Accreditation", "Re-accreditation"]
@@ -124,7 +123,7 @@ def register_copies(register: DataFrame) -> DataFrame:
 
 
 def _with_copies(df: DataFrame, register: DataFrame) -> DataFrame:
-    copies = broadcast_if_small(register_copies(register))
+    copies = register_copies(register)
     joined = df.join(copies, df["prv"] == copies["ProviderID"], "left").drop("ProviderID")
     return joined.withColumn("copies", F.coalesce(F.col("copies"), F.lit(1).cast("long")))
 
@@ -241,6 +240,23 @@ def summary_by_sector(
     )
 
 
+def publication_year(date_text: Column) -> Column:
+    """Year of a ``DD/MM/YYYY`` publication date (the text after the last '/'); null if absent."""
+    return F.substring_index(date_text, "/", -1)
+
+
+def deliveries_by_publication_year(decisions: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Split the records into the yearly deliveries in which they were published.
+
+    Records without a date form their own delivery.  Only the distinct years reach the driver.
+    """
+    year = publication_year(F.col("Date"))
+    years = sorted(r[0] for r in decisions.select(year.alias("y")).where(F.col("y").isNotNull()).distinct().collect())
+    out = [(f"published-{y}", decisions.where(year == F.lit(y))) for y in years]
+    out.append(("published-undated", decisions.where(year.isNull())))
+    return out
+
+
 def register_duplicates(register: DataFrame) -> DataFrame:
     return (
         register.where(F.col("ProviderID").isNotNull())

@@ -166,3 +166,23 @@ def international_share_by_sector(load: DataFrame, providers: DataFrame) -> Data
             two_way_share(F.coalesce(F.sum("i"), F.lit(0.0)), F.coalesce(F.sum("d"), F.lit(0.0))).alias("int_prop")
         )
     )
+
+
+def approx_field_load_quantiles(load: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of positive provider-year field load per year and field."""
+    long = field_load_long(load).where(F.col("eftsl") > 0)
+    q = F.percentile_approx("eftsl", [0.5, 0.9], accuracy)
+    return (
+        long.withColumn("ref_year", year_of_code(F.col("code_year")))
+        .groupBy("ref_year", "bfoe")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        .select("ref_year", "bfoe", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    )
+
+
+def approx_provider_count_by_field(load: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct providers with positive load per year and field (HyperLogLog++)."""
+    known = load.where(F.col("primary_BFOE").isin(fields.LABELS) & (F.col("EFTSL") > 0))
+    return known.groupBy("ref_year", fields.field_code(F.col("primary_BFOE")).alias("bfoe")).agg(
+        F.approx_count_distinct("provider_code", rsd).alias("providers")
+    )

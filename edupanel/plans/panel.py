@@ -3,8 +3,10 @@
 ``panel_all`` joins, per rate row after 2012: provider attributes, the six rates, staffing
 features, load composition (the dominant field rows, postgraduate and international shares)
 and the sector benchmarks, then masks implausible staffing values.  Everything keyed by
-``code_year`` is joined first so the sort-merge joins share one partitioning; the provider
-dimension and the benchmarks are broadcast once their size is checked.
+``code_year`` is joined first so that sort-merge joins share one hash partitioning.  Small
+sides (the provider dimension, the 20 benchmark rows, per-code_year aggregates at small scale)
+are broadcast by Spark only under its size threshold, judged from file statistics or, with
+adaptive execution, from the measured shuffle output; larger ones stay sort-merge joins.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from edupanel.functions import fields
 from edupanel.functions import text as T
 from edupanel.operators.clean import keep_survivors, mask_outside
 from edupanel.operators.composition import mix_columns
-from edupanel.operators.joins import broadcast_if_small
 from edupanel.plans import decisions as D
 from edupanel.plans import load as L
 from edupanel.plans import providers as P
@@ -90,9 +91,9 @@ def panel_unmasked(t: Tables) -> DataFrame:
         {c: F.when(matched, F.col(c)) for c in ["eftsl_sum", "primary_bfoe_prop", "bfoe_entropy", "bfoe_gini_impurity"]}
     )
 
-    dim = broadcast_if_small(P.provider_dimension(t.providers()).where(F.col("provider_name").isNotNull()))
+    dim = P.provider_dimension(t.providers()).where(F.col("provider_name").isNotNull())
     x = x.join(dim, "provider_code", "inner")
-    bench = broadcast_if_small(P.sector_benchmarks(t.sector_averages()))
+    bench = P.sector_benchmarks(t.sector_averages())
     x = x.join(bench, ["TEQSA_type", "ref_year"], "left")
     return x.select(*PANEL_COLUMNS)
 

@@ -20,10 +20,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; edupanel needs a shared folder for checkpoints "
-            "and job state (set it when building the session)"
-        )
+        # No checkpoint folder named: fall back to a folder under the session's warehouse,
+        # which clusters place on shared storage like the tables themselves.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; edupanel needs a shared folder for checkpoints"
+            )
+        root = warehouse.rstrip("/") + "/_edupanel_checkpoints"
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -55,6 +59,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)
@@ -101,3 +110,22 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *extra: object) -> str:
+    """Short hash of the given inputs' sizes and modification times plus ``extra`` settings.
+
+    Used to name state folders so that a rerun over unchanged inputs finds its saved rounds.
+    """
+    import hashlib
+
+    h = hashlib.sha256()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            summary = fs.getContentSummary(p)
+            h.update(f"{path}|{summary.getLength()}|{fs.getFileStatus(p).getModificationTime()}".encode())
+        else:
+            h.update(f"{path}|missing".encode())
+    h.update(repr(extra).encode())
+    return h.hexdigest()[:16]

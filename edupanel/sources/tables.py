@@ -36,15 +36,8 @@ def read_table(spark: SparkSession, base: str, name: str, schema: StructType | N
     base = base.rstrip("/")
     pq = f"{base}/{name}.parquet"
     if runtime.path_exists(spark, pq):
-        raw = spark.read.parquet(pq)
-        have = {c.lstrip("\ufeff").strip(): c for c in raw.columns}
-        missing = [f.name for f in schema.fields if f.name not in have]
-        if missing:
-            raise ValueError(f"{pq}: missing columns {missing}")
-        df = raw.select(
-            *[F.col(f"`{have[f.name]}`").cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-        return nan_to_null(df)
+        # Parquet columns are matched by name, so the declared schema selects and types them.
+        return nan_to_null(spark.read.schema(schema).parquet(pq))
     csv = f"{base}/{name}.csv"
     if runtime.path_exists(spark, csv):
         return read_csv(spark, csv, schema, multiline=name in _MULTILINE)
@@ -57,9 +50,12 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._cache: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        if name not in self._cache:
+            self._cache[name] = read_table(self.spark, self.base, name)
+        return self._cache[name]
 
     def providers(self) -> DataFrame:
         return self.get("providers")
