@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 # Text before the last three tokens, including any leading white space.
 _HEAD_BEFORE_LAST_THREE = r"(?sU)^(.*\S)(?:\s+\S+){3}\s*$"
+# The last token, matched at the start of the reversed text: one anchored linear pass instead
+# of a search retried from every position.
+_LAST_TOKEN_REVERSED = r"(?U)^\s*(\S+)"
 _FIRST_TOKEN = r"(?U)(\S+)"
-_LAST_TOKEN = r"(?U)(\S+)\s*$"
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 _DIGITS = r"^[0-9]+$"
 
@@ -44,7 +46,7 @@ def first_token(c: Column) -> Column:
 
 def last_token(c: Column) -> Column:
     """Last token of the text; null when the text is null or blank."""
-    return _empty_to_null(F.regexp_extract(c, _LAST_TOKEN, 1))
+    return _empty_to_null(F.reverse(F.regexp_extract(F.reverse(c), _LAST_TOKEN_REVERSED, 1)))
 
 
 def is_digits(c: Column) -> Column:

@@ -99,3 +99,4 @@ def test_mice_result_does_not_depend_on_partitioning(spark):
     a = mice(to_frame(spark, X).repartition(1), _spec(), _state(spark)).table.orderBy("row_id").toPandas()
     b = mice(to_frame(spark, X).repartition(7), _spec(), _state(spark)).table.orderBy("row_id").toPandas()
     assert np.allclose(a[COLS].to_numpy(), b[COLS].to_numpy(), rtol=1e-9, atol=1e-9)
+
