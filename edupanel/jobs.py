@@ -19,7 +19,8 @@ from edupanel.plans import imputation as IM
 from edupanel.plans import calibration as C
 from edupanel.operators.mice import trace_frame
 from edupanel.operators.versioned import VersionedTable
-from edupanel.sources.csv import read_written_csv, write_csv
+from edupanel.sources.csv import read_csv, read_written_csv, write_csv
+from edupanel.sources.schemas import SCHEMAS
 from edupanel.streaming import jobs as S
 from edupanel.sources.tables import Tables
 
@@ -378,3 +379,17 @@ def panel_year_upsert(spark: SparkSession, base: str) -> DataFrame:
     for y in years:
         S.upsert_panel_delivery(spark, f"{folder}/target", panel.where(F.col("ref_year") == y), f"ref_year={y}")
     return VersionedTable(spark, f"{folder}/target").read().select(*PN.PANEL_COLUMNS)
+
+
+# --- CSV exchange ---------------------------------------------------------------------------------
+
+def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the decision records as headed CSV and read them back by their declared schema.
+
+    The records carry free text with commas, quotes, line breaks and surrounding white space,
+    so an exact round trip shows the CSV sink and reader preserve every value and null.
+    """
+    decisions = Tables(spark, base).regulator_decisions()
+    path = runtime.output_path(spark, "regulator_decisions_csv")
+    write_csv(decisions, path)
+    return read_csv(spark, path, SCHEMAS["regulator_decisions"], multiline=True, missing_tokens=[])

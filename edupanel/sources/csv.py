@@ -14,6 +14,9 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 # Cell texts that spreadsheet exports use for a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "null", "#N/A"]
+# The reader's null marker: a text that never occurs in data, so that only an unquoted empty
+# field reads as missing while a quoted empty field ("") stays an empty string.
+_NULL_MARK = "\u0000"
 
 
 def _clean_header(name: str) -> str:
@@ -30,14 +33,17 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file or folder, selecting and casting columns by name.
 
-    Text columns keep their white space; numeric cells holding a missing-value token become
-    null.  ``multiline`` allows quoted fields with line breaks (free-text extracts).
+    Text columns keep their white space.  Cells equal to a missing-value token (an empty
+    unquoted field always) become null; pass ``missing_tokens=[]`` to keep texts such as "NA".
+    ``multiline`` allows quoted fields with line breaks (free-text extracts).
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multiline)
         .option("escape", '"')
+        .option("nullValue", _NULL_MARK)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
@@ -51,9 +57,9 @@ def read_csv(
             raise ValueError(f"{path}: column {field.name!r} not found in header {raw.columns}")
         c = F.col(f"`{by_name[field.name]}`")
         if isinstance(field.dataType, StringType):
-            expr = c
+            expr = F.when(c.isin(tokens), None).otherwise(c) if tokens else c
         else:
-            expr = F.when(F.trim(c).isin(tokens), None).otherwise(F.trim(c)).cast(field.dataType)
+            expr = F.when(F.trim(c).isin(tokens) | (F.trim(c) == ""), None).otherwise(F.trim(c)).cast(field.dataType)
         if isinstance(field.dataType, DoubleType):
             expr = F.nanvl(expr, F.lit(None).cast("double"))
         cols.append(expr.alias(field.name))
@@ -84,7 +90,8 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", _NULL_MARK)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)

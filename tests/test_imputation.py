@@ -100,3 +100,25 @@ def test_mice_result_does_not_depend_on_partitioning(spark):
     b = mice(to_frame(spark, X).repartition(7), _spec(), _state(spark)).table.orderBy("row_id").toPandas()
     assert np.allclose(a[COLS].to_numpy(), b[COLS].to_numpy(), rtol=1e-9, atol=1e-9)
 
+
+
+def test_one_column_fit_matches_dense_fit(spark, mid_dir):
+    from edupanel import jobs
+    from edupanel.plans import panel as PN
+    from edupanel.sources.tables import Tables
+
+    raw = PN.panel_all(Tables(spark, mid_dir)).toPandas()
+    filled = raw[PN.IMPUTED].fillna(raw[PN.IMPUTED].mean())
+    feats = [c for c in PN.IMPUTED if c != "ssr_all"]
+    obs = raw["ssr_all"].notna().to_numpy()
+    w, b, alpha, lam = bayes_ridge_svd(filled.loc[obs, feats].to_numpy(), raw.loc[obs, "ssr_all"].to_numpy())
+    fit = {r.term: r.value for r in jobs.bayesian_ridge_fit(spark, mid_dir).collect()}
+    assert np.allclose([fit[f] for f in feats], w, rtol=1e-5, atol=1e-7)
+    assert fit["intercept"] == pytest.approx(b, rel=1e-5, abs=1e-6)
+    assert fit["noise_precision"] == pytest.approx(alpha, rel=1e-5)
+    assert fit["weight_precision"] == pytest.approx(lam, rel=1e-5)
+
+    got = jobs.impute_one_column(spark, mid_dir).toPandas()
+    assert len(got) == len(raw) and got["imputed"].sum() == (~obs).sum()
+    assert got.loc[got.imputed, "ssr_all"].between(0, 100).all()
+    assert got["ssr_all"].notna().all()
