@@ -276,9 +276,7 @@ def mice_final_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _one_column(spark: SparkSession, base: str):
-    raw = PN.panel_all(Tables(spark, base))
-    filled = PN.mean_fill(raw.withColumn("_raw_ssr_all", F.col("ssr_all")))
-    return IM.one_column_fit(filled, raw, "ssr_all")
+    return IM.one_column_fit(PN.panel_all(Tables(spark, base)), "ssr_all")
 
 
 def impute_one_column(spark: SparkSession, base: str) -> DataFrame:
@@ -363,7 +361,7 @@ def decision_counts_merge(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     target = _state_folder(spark, base, "decision_counts_merged", R.DECISION_INPUTS)
     decisions = t.regulator_decisions()
-    for delivery_id, delivery in D.deliveries_by_publication_year(decisions):
+    for delivery_id, delivery in D.deliveries_by_publication_year(decisions, f"{target}-deliveries"):
         S.merge_decision_delivery(spark, target, delivery, t.provider_register(), delivery_id)
     return VersionedTable(spark, target).read()
 

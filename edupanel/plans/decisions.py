@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.functions import text as T
-from edupanel.operators.flags import count_flags, count_true
+from edupanel.operators.flags import count_flags
 
 KEPT_TYPE = "Decision"
 KEPT_DECISION_TYPES = ["Registration", "Re-registration", "Accreditation", "Re-accreditation"]
@@ -245,16 +245,22 @@ def publication_year(date_text: Column) -> Column:
     return F.substring_index(date_text, "/", -1)
 
 
-def deliveries_by_publication_year(decisions: DataFrame) -> list[tuple[str, DataFrame]]:
+def deliveries_by_publication_year(decisions: DataFrame, staging: str) -> list[tuple[str, DataFrame]]:
     """Split the records into the yearly deliveries in which they were published.
 
-    Records without a date form their own delivery.  Only the distinct years reach the driver.
+    The records are staged once under ``staging``, partitioned by publication year, so each
+    delivery reads only its own partition.  Records without a date form their own delivery.
+    Only the distinct years reach the driver.
     """
     year = publication_year(F.col("Date"))
-    years = sorted(r[0] for r in decisions.select(year.alias("y")).where(F.col("y").isNotNull()).distinct().collect())
-    out = [(f"published-{y}", decisions.where(year == F.lit(y))) for y in years]
-    out.append(("published-undated", decisions.where(year.isNull())))
-    return out
+    decisions.withColumn("published", F.coalesce(year, F.lit("undated"))).write.mode("overwrite").partitionBy(
+        "published"
+    ).parquet(staging)
+    staged = decisions.sparkSession.read.schema(
+        decisions.schema.add("published", "string")
+    ).parquet(staging)
+    years = sorted(r[0] for r in staged.select("published").distinct().collect())
+    return [(f"published-{y}", staged.where(F.col("published") == y).drop("published")) for y in years]
 
 
 def register_duplicates(register: DataFrame) -> DataFrame:
@@ -273,9 +279,3 @@ def approx_decision_providers(counts: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct(F.when(F.col("dec_any_adverse") > 0, F.col("prv")), rsd).alias("adverse_providers"),
     )
 
-
-__all__ = [
-    "KeywordRules", "DEFAULT_RULES", "SYMMETRIC_RULES", "title_parts", "kept_records",
-    "decision_flags", "decision_counts", "negative_keys", "year_quarantine", "collapsed_counts",
-    "flag_totals_by_year", "summary_by_sector", "register_duplicates", "count_true",
-]

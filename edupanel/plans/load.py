@@ -67,22 +67,24 @@ def level_totals(load: DataFrame, level: str) -> DataFrame:
     )
 
 
-def postgrad_prop(profile: DataFrame) -> F.Column:
+def postgrad_prop() -> F.Column:
+    """Postgraduate share from the profile's part sums (0 when both are 0)."""
     return two_way_share(F.col("postgrad_eftsl"), F.col("undergrad_eftsl"))
 
 
-def int_prop(profile: DataFrame) -> F.Column:
+def int_prop() -> F.Column:
+    """International share from the profile's part sums (0 when both are 0)."""
     return two_way_share(F.col("international_eftsl"), F.col("domestic_eftsl"))
 
 
 def postgrad_share(load: DataFrame) -> DataFrame:
     p = load_profile(load)
-    return p.where(F.col("level_rows") > 0).select("code_year", postgrad_prop(p).alias("postgrad_prop"))
+    return p.where(F.col("level_rows") > 0).select("code_year", postgrad_prop().alias("postgrad_prop"))
 
 
 def international_share(load: DataFrame) -> DataFrame:
     p = load_profile(load)
-    return p.where(F.col("citizenship_rows") > 0).select("code_year", int_prop(p).alias("int_prop"))
+    return p.where(F.col("citizenship_rows") > 0).select("code_year", int_prop().alias("int_prop"))
 
 
 def field_load_wide(load: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ def panel_unmasked(t: Tables) -> DataFrame:
             "primary_bfoe_prop": mix["primary_bfoe_prop"],
             "bfoe_entropy": mix["bfoe_entropy"],
             "bfoe_gini_impurity": mix["bfoe_gini_impurity"],
-            "postgrad_prop": F.when(F.col("level_rows") > 0, L.postgrad_prop(x)),
-            "int_prop": F.when(F.col("citizenship_rows") > 0, L.int_prop(x)),
+            "postgrad_prop": F.when(F.col("level_rows") > 0, L.postgrad_prop()),
+            "int_prop": F.when(F.col("citizenship_rows") > 0, L.int_prop()),
         }
     )
     x = x.withColumn("primary_bfoe", F.explode_outer("_ties"))

@@ -74,7 +74,7 @@ def test_load_totals_stream_accepts_late_rows(spark, small_dir):
 def test_decision_merge_is_idempotent(spark, small_dir):
     t = Tables(spark, small_dir)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/counts"
-    deliveries = D.deliveries_by_publication_year(t.regulator_decisions())
+    deliveries = D.deliveries_by_publication_year(t.regulator_decisions(), target + "-deliveries")
     for did, d in reversed(deliveries):
         assert S.merge_decision_delivery(spark, target, d, t.provider_register(), did)
     assert not S.merge_decision_delivery(spark, target, deliveries[0][1], t.provider_register(), deliveries[0][0])
