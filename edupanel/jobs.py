@@ -169,6 +169,11 @@ def panel_survivors(spark: SparkSession, base: str) -> DataFrame:
     return PN.panel_survivors(Tables(spark, base))
 
 
+def panel_survivors_lenient(spark: SparkSession, base: str) -> DataFrame:
+    """The survivor panel, leaving out decisions whose title year is not an integer."""
+    return PN.panel_survivors(Tables(spark, base), strict=False)
+
+
 def panel_missing_profile(spark: SparkSession, base: str) -> DataFrame:
     return PN.missing_profile(PN.panel_all(Tables(spark, base)))
 
@@ -314,6 +319,11 @@ def combined_run(spark: SparkSession, base: str) -> DataFrame:
     return R.combined_run(spark, base)
 
 
+def combined_run_lenient(spark: SparkSession, base: str) -> DataFrame:
+    """The single-output run on the lenient survivor panel (bad decision years quarantined)."""
+    return R.combined_run(spark, base, strict=False)
+
+
 def split_run(spark: SparkSession, base: str) -> DataFrame:
     return R.split_run(spark, base)
 

@@ -28,4 +28,4 @@ def mask_outside(df: DataFrame, limits: Mapping[str, tuple[float | None, float |
 def keep_survivors(df: DataFrame, entity: str, period: str, at) -> DataFrame:
     """Keep every row of the entities that have at least one row with ``period == at``."""
     alive = df.where(F.col(period) == F.lit(at)).select(entity).distinct()
-    return df.join(alive, entity, "left_semi")
+    return df.join(alive, entity, "left_semi").select(*df.columns)

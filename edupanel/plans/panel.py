@@ -117,10 +117,17 @@ def check_decision_years(t: Tables, rules: D.KeywordRules = D.DEFAULT_RULES) ->
         raise YearTextError(f"decision titles end in a non-integer year ({shown}, ...)")
 
 
-def panel_survivors(t: Tables, rules: D.KeywordRules = D.DEFAULT_RULES, final_year: int = FINAL_YEAR) -> DataFrame:
-    """Panel with each provider-year's negative flag(s), for providers present in ``final_year``."""
-    check_decision_years(t, rules)
-    keys = D.negative_keys(t.regulator_decisions(), rules).select(
+def panel_survivors(
+    t: Tables, rules: D.KeywordRules = D.DEFAULT_RULES, final_year: int = FINAL_YEAR, strict: bool = True
+) -> DataFrame:
+    """Panel with each provider-year's negative flag(s), for providers present in ``final_year``.
+
+    ``strict`` fails on decisions whose title year is not an integer; otherwise such decisions
+    are left out (they name no year a panel row could match) and reported by the quarantine job.
+    """
+    if strict:
+        check_decision_years(t, rules)
+    keys = D.negative_keys(t.regulator_decisions(), rules).where(T.is_digits(F.col("ref_year"))).select(
         F.col("prv").alias("_prv"), F.col("ref_year").try_cast("int").alias("_year"), "dec_negative"
     )
     panel = panel_unmasked(t)

@@ -103,17 +103,23 @@ def sector_benchmark_gap(spark: SparkSession, base: str) -> DataFrame:
     return C.sector_gaps(PN.mean_fill(PN.panel_all(Tables(spark, base))))
 
 
-def combined_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def combined_run(spark: SparkSession, base: str, out: str | None = None, strict: bool = True) -> DataFrame:
     """Survivor panel with decisions -> imputation -> calibration -> one 28-column CSV table.
 
-    Fails, writing nothing, when a kept decision's title year is not an integer.
+    With ``strict`` it fails, writing nothing, when a kept decision's title year is not an
+    integer; otherwise those decisions are left out and written to a quarantine table.
     """
     t = Tables(spark, base)
-    survivors = PN.panel_survivors(t)
-    state = mice_state_dir(spark, base, "survivors", IM.COMBINED_BOUNDS, PANEL_INPUTS + DECISION_INPUTS)
+    survivors = PN.panel_survivors(t, strict=strict)
+    tag = "survivors" if strict else "survivors-lenient"
+    if not strict:
+        D.year_quarantine(t.regulator_decisions()).write.mode("overwrite").parquet(
+            runtime.output_path(spark, "decision_year_quarantine")
+        )
+    state = mice_state_dir(spark, base, tag, IM.COMBINED_BOUNDS, PANEL_INPUTS + DECISION_INPUTS)
     result = IM.run_mice(survivors, IM.COMBINED_BOUNDS, state_dir=state, resume=True)
     adjusted = C.staff_adjust(IM.finish(result.table), extra=["dec_negative"])
-    out = out or runtime.output_path(spark, "combined_run")
+    out = out or runtime.output_path(spark, "combined_run" if strict else "combined_run_lenient")
     write_csv(adjusted, out)
     return adjusted
 
