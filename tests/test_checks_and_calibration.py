@@ -127,3 +127,31 @@ def test_mean_fill_and_masks(spark, mid_dir):
         assert np.allclose(filled.loc[raw[c].isna(), c], m)
     assert ((raw.ssr_all.dropna() >= 0.00001)).all()
     assert raw.sessional_prop.dropna().between(0.00001, 0.99999).all()
+
+
+def test_clean_plus_quarantine_equals_input(spark, odd_dir):
+    import tempfile
+
+    load = Tables(spark, odd_dir).student_load()
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/checked"
+    clean, bad = Q.write_split(Q.load_checks(load), path)
+    n_clean = spark.read.parquet(clean).count()
+    n_bad = spark.read.parquet(bad).count()
+    assert n_clean + n_bad == load.count()
+    assert spark.read.parquet(bad).where(F.col("issue").isNull()).count() == 0
+
+
+def test_partitioned_write_rerun_is_unchanged(spark, small_dir):
+    import tempfile
+
+    from edupanel.plans import runs as R
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/by_year"
+    first = {r.ref_year: r.rows for r in R.panel_partitioned_write(spark, small_dir, target).collect()}
+    before = spark.read.parquet(target).toPandas()
+    again = {r.ref_year: r.rows for r in R.panel_partitioned_write(spark, small_dir, target).collect()}
+    after = spark.read.parquet(target).toPandas()
+    assert first == again
+    assert len(before) == len(after)
+    raw = PN.panel_all(Tables(spark, small_dir)).groupBy("ref_year").count().collect()
+    assert {r.ref_year: r["count"] for r in raw} == first
