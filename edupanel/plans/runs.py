@@ -26,6 +26,9 @@ PANEL_INPUTS = [
     "attrition_rate_international", "sector_averages",
 ]
 DECISION_INPUTS = ["regulator_decisions", "provider_register"]
+# Rounding to 6 places moves an observed value by at most 5e-7; a value exactly halfway (such
+# as 0.4765625) moves by exactly that, which floating point renders a hair above 5e-7.
+ROUNDING_SLACK = 5e-7 + 1e-12
 
 
 def _input_paths(spark: SparkSession, base: str, names: list[str]) -> list[str]:
@@ -75,7 +78,7 @@ def impute_bounds_check(spark: SparkSession, base: str, bounds=IM.COMBINED_BOUND
             F.count_if(gap).alias(f"{c}|imputed_cells"),
             F.count_if(v.isNull()).alias(f"{c}|unfilled"),
             F.count_if(gap & ((v < lo) | (v > hi))).alias(f"{c}|out_of_bounds"),
-            F.count_if(~gap & (F.abs(v - F.col(f"raw_{c}")) > 5e-7)).alias(f"{c}|changed_observed"),
+            F.count_if(~gap & (F.abs(v - F.col(f"raw_{c}")) > ROUNDING_SLACK)).alias(f"{c}|changed_observed"),
         ]
     row = j.agg(*aggs).collect()[0]
     rows = [

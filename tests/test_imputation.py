@@ -122,3 +122,13 @@ def test_one_column_fit_matches_dense_fit(spark, mid_dir):
     assert len(got) == len(raw) and got["imputed"].sum() == (~obs).sum()
     assert got.loc[got.imputed, "ssr_all"].between(0, 100).all()
     assert got["ssr_all"].notna().all()
+
+
+def test_bounds_check_passes_on_odd_rows(spark, odd_dir):
+    # The odd tables hold observed shares exactly halfway at the 7th decimal (such as 61/128).
+    from edupanel.plans import runs as R
+
+    rows = R.impute_bounds_check(spark, odd_dir).collect()
+    assert len(rows) == 17
+    assert all(r.unfilled == 0 and r.out_of_bounds == 0 and r.changed_observed == 0 for r in rows)
+    assert sum(r.imputed_cells for r in rows) > 0
