@@ -10,4 +10,11 @@ Sub-packages:
 * ``streaming`` - incremental versions of the decision and load aggregates.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
