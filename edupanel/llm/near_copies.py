@@ -110,8 +110,12 @@ def token_counts(texts: DataFrame) -> np.ndarray:
     return np.concatenate([blocks[i] for i in range(SKETCH_BLOCKS)]) if blocks else np.zeros(2**SKETCH_BITS, np.uint32)
 
 
-def signatures(tokens: np.ndarray, counts: np.ndarray, frequent: float) -> np.ndarray:
-    """What a set is indexed by: single tokens of its prefix, and neighbours of frequent tokens."""
+def signatures(tokens: np.ndarray, counts: np.ndarray, frequent: float) -> tuple[np.ndarray, np.ndarray]:
+    """What a set is indexed by: single tokens of its prefix, and neighbours of frequent tokens.
+
+    With each signature comes how many of the set's tokens are not common with another set, if
+    this is the first signature that both have: those that stand before it in the global order.
+    """
     n = len(tokens)
     prefix = n - (3 * n + 3) // 4 + 1
     found = counts[_slots(tokens)]
@@ -123,9 +127,10 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, frequent: float) -> np.nd
     else:
         singles = rare[:prefix]
     if len(rare) >= prefix:
-        return singles
+        return singles, np.arange(len(singles))
     common = common[: n // 2 + 2]
-    return np.concatenate([singles, mix64(common[:-1] * PLACES[0] + common[1:] * PLACES[1])])
+    neighbours = mix64(common[:-1] * PLACES[0] + common[1:] * PLACES[1])
+    return np.concatenate([singles, neighbours]), np.concatenate([np.arange(len(singles)), np.full(len(neighbours), len(rare))])
 
 
 def _filter_of(sets: DataFrame) -> np.ndarray:
@@ -192,9 +197,10 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                 if not len(tokens) or name in seen:
                     continue
                 seen.add(name)
-                found = np.unique(signatures(tokens, shared.value, frequent)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(pa.scalar(name, pa.int64()), len(found)),
-                                                  pa.repeat(pa.scalar(len(tokens), pa.int32()), len(found))], ["signature", "set", "n"])
+                found, missed = signatures(tokens, shared.value, frequent)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.repeat(pa.scalar(name, pa.int64()), len(found)),
+                                                  pa.repeat(pa.scalar(len(tokens), pa.int32()), len(found)), pa.array(missed, pa.int32())],
+                                                 ["signature", "set", "n", "missed"])
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, seen = wanted.value, set()
@@ -207,9 +213,9 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                     yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([np.unique((tokens >> np.uint64(32)).astype(np.uint32)).tobytes()], pa.binary())], ["set", "tokens"])
 
     one_list = Window.partitionBy("signature")
-    lists = texts.select("text").mapInArrow(index, "signature long, set long, n int")
+    lists = texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")
     lists = lists.withColumn("first", F.min("set").over(one_list)).withColumn("last", F.max("set").over(one_list))
-    lists = staged(lists.where("first != last").select("signature", "set", "n").distinct(), "signature_lists")
+    lists = staged(lists.where("first != last").select("signature", "set", "n", "missed").distinct(), "signature_lists")
     wanted = context.broadcast(_filter_of(lists.select("set")))
     sets = staged(texts.select("text").mapInArrow(whole_sets, "set long, tokens binary").dropDuplicates(["set"]), "sets")
 
@@ -233,7 +239,10 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def _candidates(lists: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of sets that share a signature but no part yet, and fit in size.
+    """Distinct pairs ``a < b`` of sets that share a signature but no part yet.
+
+    A pair is left out where even all tokens from the signature on would be too few: similar
+    sets have 3/7 of the sum of their sizes in common. Their first common signature passes.
 
     In all turns but the last, each list pairs its members with one of them, another each turn.
     """
@@ -242,14 +251,15 @@ def _candidates(lists: DataFrame, labels: DataFrame | None, turn: int) -> DataFr
     else:
         lists = lists.join(labels, F.col("set") == F.col("node"), "left").withColumn("part", F.coalesce("part", "set")).drop("node")
     one_list = Window.partitionBy("signature")
-    member = F.struct("set", "n", "part")
+    member = F.struct("set", "n", "missed", "part")
     if turn < ROUNDS - 1:
         order = F.xxhash64("set", "signature") if turn else F.col("set")
         pairs = lists.withColumn("other", F.min(F.struct(order.alias("order"), member.alias("member"))).over(one_list)["member"])
     else:
         open_lists = lists.withColumn("low", F.min("part").over(one_list)).withColumn("high", F.max("part").over(one_list)).where("low != high")
         pairs = open_lists.join(open_lists.select("signature", member.alias("other")), "signature").where(F.col("set") < F.col("other.set"))
-    fits = 4 * F.least("n", "other.n") >= 3 * F.greatest("n", "other.n")
+    most = F.least(F.col("n") - F.col("missed"), F.col("other.n") - F.col("other.missed"))
+    fits = 7 * most >= 3 * (F.col("n") + F.col("other.n"))
     return pairs.where((F.col("part") != F.col("other.part")) & fits).select(
         F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).distinct()
 
