@@ -12,6 +12,7 @@ from edupanel.llm.common import read_table, staged
 from edupanel.llm.language import in_known_language
 from edupanel.llm.lines import without_shared_lines
 from edupanel.llm.mixing import repeat_to_mix
+from edupanel.llm.near_copies import one_of_each_group
 from edupanel.llm.packing import pack_documents
 
 
@@ -25,6 +26,11 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_shared_lines(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return one_of_each_group(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     return repeat_to_mix(docs)
@@ -35,7 +41,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs)
 
 
-STAGES = [("language", language), ("lines", lines), ("mix", mix), ("pack", pack)]
+STAGES = [("language", language), ("lines", lines), ("near_copies", near_copies), ("mix", mix), ("pack", pack)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
