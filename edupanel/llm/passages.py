@@ -150,13 +150,20 @@ def maximal_repeats(texts: list[bytes], least: int = LEAST) -> Iterator[tuple[in
 def _scan_array(least: int):
     def scan(table: pa.Table) -> pa.Table:
         texts = table["bytes"].to_pylist()
-        repeat, row, start, length = [], [], [], []
+        longest: dict[tuple[int, int], int] = {}
         for size, places in maximal_repeats(texts, least):
-            text, at = places[0]
-            repeat += [xxhash.xxh3_64_intdigest(texts[text][at : at + size])] * len(places)
-            row += [text for text, _ in places]
-            start += [at for _, at in places]
-            length += [size] * len(places)
+            for place in places:
+                longest[place] = max(size, longest.get(place, 0))
+        repeat, row, start, length = [], [], [], []
+        last = (-1, 0)
+        for (text, at), size in sorted(longest.items()):
+            if last >= (text, at + size):
+                continue
+            last = (text, at + size)
+            repeat.append(xxhash.xxh3_64_intdigest(texts[text][at : at + size]))
+            row.append(text)
+            start.append(at)
+            length.append(size)
         row = pa.array(row, pa.int64())
         return pa.table({"anchor": table["anchor"].take(row), "context": table["context"].take(row), "repeat": _signed(repeat),
                          "at": pa.array(start, pa.int32()), "length": pa.array(length, pa.int32())})
@@ -205,7 +212,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     A repeat is a hash of its text; ``hash`` is a hash of the document's text, which tells
     apart documents of one key. Long repeats come as overlapping pieces that together cover
-    them. Nulls and texts shorter than ``least`` have none; repeated rows repeat each other.
+    them, and an occurrence inside a longer repeat of the same text is not listed again. Nulls and texts shorter than ``least`` have none; repeated rows repeat each other.
     """
     rows = _keyed(docs, key, text)
     kind = rows.schema["id"].dataType.simpleString()
