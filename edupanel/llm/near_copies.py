@@ -31,7 +31,6 @@ from edupanel.llm.common import read_table, staged
 
 WORDS = 5
 SKETCH_BITS, SKETCH_BLOCKS = 22, 64
-SEEN_BITS = 26
 #: Tokens that the sketch counts so many times more often than the average slot are frequent.
 FREQUENT = 8
 #: Sets up to this size index every prefix token alone: they may have no pair of neighbours.
@@ -81,21 +80,22 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(_sets(batch["text"]))
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array([_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
-                                         ["id", "set", "n"])
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sketch of one task, in blocks; counts stop at 255."""
+    """Name and size of each set, and in the end the task's sketch in blocks; counts stop at 255."""
+    fields = ["id", "set", "n", "block", "counts"]
     counts = np.zeros(2**SKETCH_BITS, np.uint8)
+    kind = pa.null()
     for batch in batches:
+        kind, names, sizes = batch["id"].type, [], []
         for tokens in _sets(batch["text"]):
-            slots = np.unique(_slots(tokens))
+            names.append(_name(tokens))
+            sizes.append(len(tokens))
+            slots = _slots(tokens)
             counts[slots] += counts[slots] < 255
-    blocks = [block.tobytes() for block in np.split(counts, SKETCH_BLOCKS)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], fields)
+    if counts.any():
+        blocks = [block.tobytes() for block in np.split(counts, SKETCH_BLOCKS)]
+        empty = [pa.nulls(SKETCH_BLOCKS, t) for t in (kind, pa.int64(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(range(SKETCH_BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], fields)
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -103,9 +103,9 @@ def _add_up(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
-def token_counts(texts: DataFrame) -> np.ndarray:
-    """How many documents have a token in each slot of the sketch, over all documents."""
-    parts = texts.mapInArrow(_count, "block int, counts binary").groupBy("block").applyInArrow(_add_up, "block int, counts binary").collect()
+def token_counts(sketches: DataFrame) -> np.ndarray:
+    """How many documents have a token in each slot of the sketch, over all tasks' ``block, counts``."""
+    parts = sketches.groupBy("block").applyInArrow(_add_up, "block int, counts binary").collect()
     blocks = {row["block"]: np.frombuffer(bytes(row["counts"]), np.uint32) for row in parts}
     return np.concatenate([blocks[i] for i in range(SKETCH_BLOCKS)]) if blocks else np.zeros(2**SKETCH_BITS, np.uint32)
 
@@ -113,19 +113,18 @@ def token_counts(texts: DataFrame) -> np.ndarray:
 def signatures(tokens: np.ndarray, counts: np.ndarray, frequent: float) -> tuple[np.ndarray, np.ndarray]:
     """What a set is indexed by: single tokens of its prefix, and neighbours of frequent tokens.
 
-    With each signature comes how many of the set's tokens are not common with another set, if
-    this is the first signature that both have: those that stand before it in the global order.
+    With each signature comes how many of the set's tokens another set surely lacks, if this is
+    the first signature that both have: the tokens before it in the global order.
     """
     n = len(tokens)
     prefix = n - (3 * n + 3) // 4 + 1
     found = counts[_slots(tokens)]
     often = found > frequent
     rare, common = tokens[~often], tokens[often]
-    rare = rare[np.lexsort((rare, np.log2(found[~often] + 1).astype(np.int8)))]
-    if n <= SMALL:
-        singles = np.concatenate([rare, common])[:prefix]
-    else:
-        singles = rare[:prefix]
+    # The number of binary digits of the count, then the token: one number to sort by.
+    digits = np.frexp(found[~often].astype(np.float32))[1].astype(np.uint64)
+    rare = np.sort((digits << np.uint64(58)) | (rare >> np.uint64(6)))
+    singles = np.concatenate([rare, common])[:prefix] if n <= SMALL else rare[:prefix]
     if len(rare) >= prefix:
         return singles, np.arange(len(singles))
     common = common[: n // 2 + 2]
@@ -133,16 +132,6 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, frequent: float) -> tuple
     return np.concatenate([singles, neighbours]), np.concatenate([np.arange(len(singles)), np.full(len(neighbours), len(rare))])
 
 
-def _filter_of(sets: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that has a bit for every value of ``set``."""
-    bit = F.pmod("set", F.lit(2**SEEN_BITS)) + 1
-    rows = sets.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    out = np.zeros((2**SEEN_BITS // 2**15, 2**12), np.uint8)
-    for row in rows:
-        out[row["bucket"] - 1] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    return out.ravel()
-
-
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of pairs ``a, b`` of set names, those similar enough. The sets of a meet at b."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,40 +173,46 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    named = staged(texts.mapInArrow(_describe, f"id {kind}, set long, n long"), "set_names")
-    counts = token_counts(texts)
+    described = staged(texts.mapInArrow(_describe, f"id {kind}, set long, n long, block int, counts binary"), "set_names")
+    named = described.where("block is null").select("id", "set", "n")
+    counts = token_counts(described.where("block is not null").select("block", "counts"))
     context = docs.sparkSession.sparkContext
     shared, frequent = context.broadcast(counts), FREQUENT * max(1.0, float(counts.mean()))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
+            found, missed, names, sizes = [], [], [], []
             for tokens in _sets(batch["text"]):
                 name = _name(tokens)
-                if not len(tokens) or name in seen:
-                    continue
-                seen.add(name)
-                found, missed = signatures(tokens, shared.value, frequent)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.repeat(pa.scalar(name, pa.int64()), len(found)),
-                                                  pa.repeat(pa.scalar(len(tokens), pa.int32()), len(found)), pa.array(missed, pa.int32())],
-                                                 ["signature", "set", "n", "missed"])
+                if len(tokens) and name not in seen:
+                    seen.add(name)
+                    one, two = signatures(tokens, shared.value, frequent)
+                    found.append(one)
+                    missed.append(two)
+                    names.append(name)
+                    sizes.append(len(tokens))
+            if found:
+                many = [len(x) for x in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), many)),
+                     pa.array(np.repeat(np.array(sizes, np.int32), many)), pa.array(np.concatenate(missed).astype(np.int32))],
+                    ["signature", "set", "n", "missed"])
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = wanted.value, set()
         for batch in batches:
-            for tokens in _sets(batch["text"]):
-                name = _name(tokens)
-                bit = name % 2**SEEN_BITS
-                if len(tokens) and bits[bit >> 3] >> (bit & 7) & 1 and name not in seen:
-                    seen.add(name)
-                    yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([np.unique((tokens >> np.uint64(32)).astype(np.uint32)).tobytes()], pa.binary())], ["set", "tokens"])
+            found = [tokens for tokens in _sets(batch["text"]) if len(tokens)]
+            short = [np.unique((tokens >> np.uint64(32)).astype(np.uint32)).tobytes() for tokens in found]
+            yield pa.RecordBatch.from_arrays([pa.array(map(_name, found), pa.int64()), pa.array(short, pa.binary())], ["set", "tokens"])
 
     one_list = Window.partitionBy("signature")
     lists = texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")
     lists = lists.withColumn("first", F.min("set").over(one_list)).withColumn("last", F.max("set").over(one_list))
     lists = staged(lists.where("first != last").select("signature", "set", "n", "missed").distinct(), "signature_lists")
-    wanted = context.broadcast(_filter_of(lists.select("set")))
-    sets = staged(texts.select("text").mapInArrow(whole_sets, "set long, tokens binary").dropDuplicates(["set"]), "sets")
+    # One document of each listed set gives the set's tokens.
+    chosen = named.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("id").alias("chosen")).select("chosen").distinct()
+    texts = texts.join(chosen, texts["id"].eqNullSafe(chosen["chosen"]), "left_semi").select("text")
+    sets = staged(texts.mapInArrow(whole_sets, "set long, tokens binary").dropDuplicates(["set"]), "sets")
 
     links, tested, labels = None, None, None
     for turn in range(ROUNDS):
@@ -241,8 +236,8 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 def _candidates(lists: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """Distinct pairs ``a < b`` of sets that share a signature but no part yet.
 
-    A pair is left out where even all tokens from the signature on would be too few: similar
-    sets have 3/7 of the sum of their sizes in common. Their first common signature passes.
+    A pair is left out where too many tokens differ: for similar sets, those that only one has
+    are at most 1/7 of the sum of their sizes. Their first common signature passes.
 
     In all turns but the last, each list pairs its members with one of them, another each turn.
     """
@@ -258,8 +253,9 @@ def _candidates(lists: DataFrame, labels: DataFrame | None, turn: int) -> DataFr
     else:
         open_lists = lists.withColumn("low", F.min("part").over(one_list)).withColumn("high", F.max("part").over(one_list)).where("low != high")
         pairs = open_lists.join(open_lists.select("signature", member.alias("other")), "signature").where(F.col("set") < F.col("other.set"))
+    sizes, differ = F.col("n") + F.col("other.n"), F.col("missed") + F.col("other.missed")
     most = F.least(F.col("n") - F.col("missed"), F.col("other.n") - F.col("other.missed"))
-    fits = 7 * most >= 3 * (F.col("n") + F.col("other.n"))
+    fits = (7 * differ <= sizes) & (7 * most >= 3 * sizes)
     return pairs.where((F.col("part") != F.col("other.part")) & fits).select(
         F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).distinct()
 
