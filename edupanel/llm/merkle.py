@@ -103,19 +103,20 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     stand once in the order and share their result.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.select("id", F.xxhash64("text").alias("hash"), "text")
+    # Both parts of a row's name are never null, so that rows stay where they are between joins.
+    rows = rows.select("id", F.coalesce("id", F.lit(0)).alias("known"), F.xxhash64("text", F.col("id").isNull()).alias("hash"), "text")
     keys = staged(rows.select("id", "hash", F.char_length("text").alias("n")).distinct(), "document_keys")
     links = staged(next_in_order(keys).select(
-        F.col("next.id").alias("id"), F.col("next.hash").alias("hash"),
-        F.col("id").alias("for_id"), F.col("hash").alias("for_hash"), F.floor(F.col("n") / 2).cast("int").alias("half")), "next_documents")
+        F.coalesce("next.id", F.lit(0)).alias("known"), F.col("next.hash").alias("hash"),
+        F.coalesce("id", F.lit(0)).alias("for_known"), F.col("hash").alias("for_hash"), F.floor(F.col("n") / 2).cast("int").alias("half")), "next_documents")
     sent = (
-        rows.join(links, rows["id"].eqNullSafe(links["id"]) & (rows["hash"] == links["hash"]))
-        .select("for_id", "for_hash", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"), fingerprint(F.col("text")).alias("next_tree"))
-        .groupBy("for_id", "for_hash").agg(F.min("start").alias("start"), F.min("next_tree").alias("next_tree"))
+        rows.select("known", "hash", "text").join(links, ["known", "hash"])
+        .select("for_known", "for_hash", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"), fingerprint(F.col("text")).alias("next_tree"))
+        .groupBy("for_known", "for_hash").agg(F.min("start").alias("start"), F.min("next_tree").alias("next_tree"))
     )
     n = F.char_length("text")
     return (
-        rows.join(sent, rows["id"].eqNullSafe(sent["for_id"]) & (rows["hash"] == sent["for_hash"]))
+        rows.join(sent, (F.col("known") == F.col("for_known")) & (F.col("hash") == F.col("for_hash")))
         .select("id", n.cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("fingerprint"), "next_tree",
                 F.concat(F.substring(F.col("text"), F.lit(1), n - F.floor(n / 2).cast("int")), F.col("start")).alias("edited"))
         .select("id", "n_chars", "fingerprint", "next_tree", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("edited")).alias("edited_fingerprint"))
