@@ -254,7 +254,8 @@ def rates_validation(spark: SparkSession, base: str) -> DataFrame:
     path = runtime.output_path(spark, "rates_quarantine")
     # One quarantine table per source: the failing rows, partitioned by source.
     flagged.where(F.col("issue").isNotNull()).write.mode("overwrite").partitionBy("source").parquet(path)
-    return spark.read.parquet(path).select("source", "code_year", "rate", "issue")
+    schema = flagged.select("source", "code_year", "rate", "issue").schema
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 # --- imputation, calibration and runs ------------------------------------------------------------

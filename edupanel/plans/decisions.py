@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from edupanel.functions import text as T
 from edupanel.operators.flags import count_flags
@@ -253,11 +254,11 @@ def deliveries_by_publication_year(decisions: DataFrame, staging: str) -> list[t
     Only the distinct years reach the driver.
     """
     year = publication_year(F.col("Date"))
-    decisions.withColumn("published", F.coalesce(year, F.lit("undated"))).write.mode("overwrite").partitionBy(
+    decisions.withColumn("published", F.when(year.rlike("^[0-9]{4}$"), year).otherwise("undated")).write.mode("overwrite").partitionBy(
         "published"
     ).parquet(staging)
     staged = decisions.sparkSession.read.schema(
-        decisions.schema.add("published", "string")
+        StructType([*decisions.schema, StructField("published", StringType())])
     ).parquet(staging)
     years = sorted(r[0] for r in staged.select("published").distinct().collect())
     return [(f"published-{y}", staged.where(F.col("published") == y).drop("published")) for y in years]

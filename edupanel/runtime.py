@@ -72,34 +72,44 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def _editions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all whole editions of a marker file, oldest first."""
+    folder, _, name = path.rpartition("/")
+    return [x for x in list_names(spark, folder) if x.startswith(f"{name}.") and x.rpartition(".")[2].isdigit()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically: write a sibling, then rename it into place."""
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
+    """Write a new edition of a small marker file.
+
+    The text is written under a temporary name and then renamed to the next edition's, so a stop
+    at any point leaves the last whole edition in force. Earlier editions stay.
+    """
+    editions = _editions(spark, path)
+    number = int(editions[-1].rpartition(".")[2]) + 1 if editions else 1
+    fs, tmp = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    _, new = _fs(spark, f"{path}.{number:012d}")
+    if fs.exists(new) or not fs.rename(tmp, new):
+        raise RuntimeError(f"{path}: another writer has made edition {number}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    """The latest edition of a marker file, or None if there is none."""
+    editions = _editions(spark, path)
+    if not editions:
         return None
+    fs, p = _fs(spark, f"{path.rpartition('/')[0]}/{editions[-1]}")
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
-        line = reader.readLine()
-        while line is not None:
+        while (line := reader.readLine()) is not None:
             lines.append(line)
-            line = reader.readLine()
         return "\n".join(lines)
     finally:
         stream.close()

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 # Cell texts that spreadsheet exports use for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "null", "#N/A"]
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 # The reader's null marker: a text that never occurs in data, so that only an unquoted empty
 # field reads as missing while a quoted empty field ("") stays an empty string.
 _NULL_MARK = "\u0000"
