@@ -37,6 +37,8 @@ FREQUENT = 8
 SMALL = 12
 #: Rounds of candidates; in the last, open lists compare all their parts.
 ROUNDS = 3
+#: Earlier signatures that a list's row carries in the last round, to tell that a pair has met before.
+EARLIER = 8
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, *range(9, 14)]] = True
@@ -245,14 +247,12 @@ def _candidates(lists: DataFrame, labels: DataFrame | None, turn: int) -> DataFr
         lists = lists.withColumn("part", F.col("set"))
     else:
         lists = lists.join(labels, F.col("set") == F.col("node"), "left").withColumn("part", F.coalesce("part", "set")).drop("node")
-    one_list = Window.partitionBy("signature")
-    member = F.struct("set", "n", "missed", "part")
     if turn < ROUNDS - 1:
+        one_list, member = Window.partitionBy("signature"), F.struct("set", "n", "missed", "part")
         order = F.xxhash64("set", "signature") if turn else F.col("set")
         pairs = lists.withColumn("other", F.min(F.struct(order.alias("order"), member.alias("member"))).over(one_list)["member"])
     else:
-        open_lists = lists.withColumn("low", F.min("part").over(one_list)).withColumn("high", F.max("part").over(one_list)).where("low != high")
-        pairs = open_lists.join(open_lists.select("signature", member.alias("other")), "signature").where(F.col("set") < F.col("other.set"))
+        pairs = _across_parts(lists)
     sizes, differ = F.col("n") + F.col("other.n"), F.col("missed") + F.col("other.missed")
     most = F.least(F.col("n") - F.col("missed"), F.col("other.n") - F.col("other.missed"))
     fits = (7 * differ <= sizes) & (7 * most >= 3 * sizes)
@@ -260,6 +260,26 @@ def _candidates(lists: DataFrame, labels: DataFrame | None, turn: int) -> DataFr
         F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).distinct()
 
 
+def _across_parts(lists: DataFrame) -> DataFrame:
+    """Members of each list beside every ``other`` member that is in another part.
+
+    Members of a list's largest part are not compared with each other, so the work grows with the
+    members outside of it. Two sets often share many lists. A list leaves their pair out if both
+    sets have one of the signatures just before this one in common; their first list has none.
+    """
+    one_list = Window.partitionBy("signature")
+    before = Window.partitionBy("set").orderBy("missed", "signature").rowsBetween(-EARLIER, -1)
+    rows = lists.withColumn("low", F.min("part").over(one_list)).withColumn("high", F.max("part").over(one_list)).where("low != high")
+    rows = rows.withColumn("many", F.count("*").over(Window.partitionBy("signature", "part")))
+    rows = rows.withColumn("outside", F.col("part") != F.max(F.struct("many", "part")).over(one_list)["part"])
+    rows = rows.withColumn("earlier", F.collect_list("signature").over(before))
+    rows = staged(rows.select("signature", "set", "n", "missed", "part", "outside", "earlier"), "open_lists")
+    others = rows.select("signature", F.struct("set", "n", "missed", "part", "outside", "earlier").alias("other"))
+    once = ~F.col("other.outside") | (F.col("set") < F.col("other.set"))
+    return rows.where("outside").join(others, "signature").where(
+        once & (F.col("part") != F.col("other.part")) & ~F.arrays_overlap("earlier", "other.earlier"))
+
+
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the size of its shingle set and the group of near copies it is in."""
     return near_copy_groups(read_table(spark, base, "documents"))

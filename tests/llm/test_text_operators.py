@@ -65,19 +65,41 @@ def test_line_runs_count_over_batches(spark):
     assert runs.frequent(5).count() == 2
 
 
-def test_near_copies_equal_brute_force(docs):
+def near_groups(texts):
+    """Set size and smallest reachable key of each text, by comparing all pairs until nothing changes."""
     def shingles(text):
         w = (text or "").lower().split()
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    rows = [(r.doc_id, shingles(r.text)) for r in docs.where("doc_id is not null").collect()]
-    group = {i: i for i, _ in rows}
-    for _ in rows:
-        for (a, x), (b, y) in itertools.combinations(rows, 2):
-            if x and y and 100 * len(x & y) >= 75 * len(x | y):
-                group[a] = group[b] = min(group[a], group[b])
+    rows = [(i, shingles(text)) for i, text in texts]
+    links = [(a, b) for (a, x), (b, y) in itertools.combinations(rows, 2) if x and y and 100 * len(x & y) >= 75 * len(x | y)]
+    group, before = {i: i for i, _ in rows}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), group[i]) for i, s in rows}
+
+
+def test_near_copies_equal_brute_force(docs):
+    expected = near_groups([(r.doc_id, r.text) for r in docs.where("doc_id is not null").collect()])
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_groups(docs).collect()}
-    assert {i: found[i] for i in group} == {i: (len(s), group[i]) for i, s in rows}
+    assert {i: found[i] for i in expected} == expected
+
+
+def test_near_copies_of_one_text_with_more_and_more_edits(spark):
+    pick = random.Random(11)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for i in range(160):
+        words = list(base)
+        for place in pick.sample(range(150), i % 9):
+            words[place] = f"edit{pick.random()}"
+        texts.append((i, " ".join(words)))
+    pick.shuffle(texts)
+    expected = near_groups(texts)
+    assert 5 < len({group for _, group in expected.values()}) < 100
+    found = near_copies.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
 def test_similar_sets_share_a_signature():
