@@ -4,6 +4,8 @@ session's output folder (see :mod:`edupanel.runtime`)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -350,20 +352,32 @@ def _state_folder(spark: SparkSession, base: str, name: str, inputs: list[str])
     return f"{runtime.checkpoint_root(spark)}/edupanel-streams/{name}-{runtime.fingerprint(spark, paths, name)}"
 
 
+def _stream_folder(spark: SparkSession, base: str, name: str, arriving: str, fixed: list[str]) -> str:
+    """State of a stream over the files of table ``arriving``; it stays the same when files are added.
+
+    A change of a ``fixed`` table starts the stream anew, and so does a new version of an
+    arriving table that is one single file.
+    """
+    source = f"{base.rstrip('/')}/{arriving}.parquet"
+    if not runtime.is_dir(spark, source):
+        fixed = [arriving, *fixed]
+    return _state_folder(spark, base, f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}", fixed)
+
+
 def decision_counts_stream(spark: SparkSession, base: str) -> DataFrame:
-    folder = _state_folder(spark, base, "decision_counts", R.DECISION_INPUTS)
+    folder = _stream_folder(spark, base, "decision_counts", "regulator_decisions", ["provider_register"])
     register = Tables(spark, base).provider_register()
     return S.run_decision_counts_stream(spark, base, register, f"{folder}/checkpoint", f"{folder}/result")
 
 
 def decision_flags_stream(spark: SparkSession, base: str) -> DataFrame:
-    folder = _state_folder(spark, base, "decision_flags", R.DECISION_INPUTS)
+    folder = _stream_folder(spark, base, "decision_flags", "regulator_decisions", ["provider_register"])
     register = Tables(spark, base).provider_register()
     return S.run_decision_flags_stream(spark, base, register, f"{folder}/checkpoint", f"{folder}/result")
 
 
 def load_stream_totals(spark: SparkSession, base: str) -> DataFrame:
-    folder = _state_folder(spark, base, "load_totals", ["student_load"])
+    folder = _stream_folder(spark, base, "load_totals", "student_load", [])
     return S.run_load_totals_stream(spark, base, f"{folder}/checkpoint", f"{folder}/result")
 
 

@@ -8,9 +8,11 @@ machine-local path, so that a lost executor or a restarted driver can find it ag
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -20,19 +22,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        # No checkpoint folder named: fall back to a folder under the session's warehouse,
-        # which clusters place on shared storage like the tables themselves.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; edupanel needs a shared folder for checkpoints"
-            )
-        root = warehouse.rstrip("/") + "/_edupanel_checkpoints"
+        # No checkpoint folder named: fall back to a folder under the session's warehouse.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_edupanel_checkpoints"
+        require_shared(spark.sparkContext.master, root, _fs(spark, root)[0].getScheme())
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def require_shared(master: str, folder: str, scheme: str) -> None:
+    """Raise if ``folder`` is on one machine's own disk while the session runs on several."""
+    if scheme == "file" and not master.startswith("local"):
+        raise RuntimeError(f"set spark.checkpoint.dir to a shared folder: executors cannot see {folder}")
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables."""
     out = spark.conf.get("spark.edupanel.outputDir", None)
@@ -123,19 +126,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], *extra: object) -> str:
-    """Short hash of the given inputs' sizes and modification times plus ``extra`` settings.
+    """Short hash of the names, sizes and modification times of all files under ``paths``, plus ``extra``.
 
     Used to name state folders so that a rerun over unchanged inputs finds its saved rounds.
     """
-    import hashlib
-
-    h = hashlib.sha256()
-    for path in paths:
-        fs, p = _fs(spark, path)
-        if fs.exists(p):
-            summary = fs.getContentSummary(p)
-            h.update(f"{path}|{summary.getLength()}|{fs.getFileStatus(p).getModificationTime()}".encode())
-        else:
-            h.update(f"{path}|missing".encode())
-    h.update(repr(extra).encode())
-    return h.hexdigest()[:16]
+    present = [path for path in paths if path_exists(spark, path)]
+    files = None
+    if present:
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+        one_file = F.xxhash64("path", "length", "modificationTime")
+        files = tuple(found.agg(F.count("*"), F.bit_xor(one_file)).first())
+    return hashlib.sha256(repr((paths, files, extra)).encode()).hexdigest()[:16]

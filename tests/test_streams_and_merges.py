@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from edupanel import jobs, runtime
 from edupanel.operators.versioned import VersionedTable
 from edupanel.plans import decisions as D
 from edupanel.plans import load as L
@@ -53,6 +55,36 @@ def test_decision_counts_stream_survives_restart(spark, small_dir):
     assert_same_rows(again.toPandas(), exp.toPandas())
 
 
+def test_stream_job_reads_only_files_that_arrived_since(spark, small_dir):
+    base = split_copy(small_dir, "student_load", 3)
+    folder, held = os.path.join(base, "student_load.parquet"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.rename(f"{folder}/part-002.parquet", f"{held}/part-002.parquet")
+    jobs.load_stream_totals(spark, base)
+    os.rename(f"{held}/part-002.parquet", f"{folder}/part-002.parquet")
+    got = jobs.load_stream_totals(spark, base)
+    assert_same_rows(got.toPandas(), L.load_totals(Tables(spark, small_dir).student_load()).toPandas())
+    state = jobs._stream_folder(spark, base, "load_totals", "student_load", [])
+    assert [x for x in runtime.list_names(spark, f"{state}/checkpoint/commits") if x.isdigit()] == ["0", "1", "2"]
+
+
+def test_fingerprint_sees_nested_files(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    part = tmp_path / "day=1" / "part"
+    part.write_text("one")
+    before = runtime.fingerprint(spark, [str(tmp_path)])
+    assert runtime.fingerprint(spark, [str(tmp_path)]) == before
+    part.write_text("two")
+    os.utime(part, (1, 1))
+    assert runtime.fingerprint(spark, [str(tmp_path)]) != before
+
+
+def test_state_on_one_machine_is_refused_on_a_cluster():
+    runtime.require_shared("local[8]", "/warehouse", "file")
+    runtime.require_shared("yarn", "hdfs:///warehouse", "hdfs")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.require_shared("spark://host:7077", "/warehouse", "file")
+
+
 def test_decision_flags_stream_is_exactly_once(spark, small_dir):
     base = split_copy(small_dir, "regulator_decisions", 3)
     t = Tables(spark, small_dir)
