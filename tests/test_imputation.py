@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from edupanel import runtime
-from edupanel.operators.mice import MiceSpec, NoObservedValues, mice
+from edupanel.operators import mice as mice_module
+from edupanel.operators.mice import MiceSpec, NoObservedValues, joint_fits, mice
 from edupanel.operators.ridge import fit_from_moments
 
 from dense_mice import bayes_ridge_svd, dense_mice
@@ -87,6 +88,20 @@ def test_mice_resume_gives_uninterrupted_result(spark):
     assert [t["round"] for t in done.trace] == list(range(1, done.rounds + 1))
 
 
+def test_columns_with_nested_gaps_share_a_job_and_complete_ones_are_fitted(spark, monkeypatch):
+    monkeypatch.setattr(mice_module, "SAVED_ROUNDS", 2)
+    X = made_up_table(seed=4, n=80)
+    X[:, 3] = np.arange(80) % 13 + 40.0
+    X[np.isnan(X[:, 0]), 1] = np.nan
+    df = to_frame(spark, X)
+    assert joint_fits(df, ["a", "b", "c"]) == [["a", "b"], ["c"]]
+    res = mice(df, _spec(max_iter=5), _state(spark))
+    ref, trace = dense_mice(X, LO, HI, max_iter=5)
+    assert res.rounds == len(trace) > 2
+    assert np.allclose(res.table.orderBy("row_id").toPandas()[COLS].to_numpy(), ref, rtol=1e-6, atol=1e-6)
+    assert sorted(res.models) == COLS
+
+
 def test_mice_rejects_column_without_observed_values(spark):
     X = made_up_table()
     X[:, 2] = np.nan
