@@ -152,16 +152,6 @@ def panel_partitioned_write(spark: SparkSession, base: str, target: str | None =
     """Write the adjusted split panel partitioned by ref_year, overwriting only the years written."""
     target = target or runtime.output_path(spark, "adjusted_panel_by_year")
     adjusted = adjusted_split_panel(spark, base)
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf_key, None)
-    spark.conf.set(conf_key, "dynamic")
-    try:
-        adjusted.write.mode("overwrite").partitionBy("ref_year").parquet(target)
-    finally:
-        if previous is None:
-            spark.conf.unset(conf_key)
-        else:
-            spark.conf.set(conf_key, previous)
+    adjusted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ref_year").parquet(target)
     written = spark.read.parquet(target).join(adjusted.select("ref_year").distinct(), "ref_year", "left_semi")
     return written.groupBy("ref_year").agg(F.count(F.lit(1)).alias("rows"))
-
