@@ -286,6 +286,12 @@ def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Keep the document with the smallest key of each group of near copies, and all that have none."""
-    groups = near_copy_groups(docs, key).where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
-    return docs.join(groups, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+    """Keep one row of each group of near copies, and every row that has none.
+
+    The row with the smallest key stays; null keys come last. Rows are told apart by a stored
+    number, so of rows with the same key, or with none, only near copies go.
+    """
+    name = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
+    rows = staged(docs.withColumn("_row", name), "numbered_rows")
+    kept = near_copy_groups(rows, "_row").where(F.col("_row").eqNullSafe(F.col("component_id"))).select("_row")
+    return rows.join(kept, rows["_row"].eqNullSafe(kept["_row"]), "left_semi").select(docs.columns)

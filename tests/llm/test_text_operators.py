@@ -102,6 +102,13 @@ def test_near_copies_of_one_text_with_more_and_more_edits(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one)] * 5 + [(2, one + " more"), (None, two), (None, two), (None, three), (None, one), (3, three + " end"), (4, "alone")]
+    kept = near_copies.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, one), (None, two), (3, three + " end"), (4, "alone")])
+
+
 def test_similar_sets_share_a_signature():
     pick = np.random.default_rng(1)
     counts = pick.integers(0, 40, 2**near_copies.SKETCH_BITS).astype(np.uint32)
