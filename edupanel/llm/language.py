@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +23,8 @@ from edupanel.llm.common import read_table
 
 GRAM = 4
 SLOT_BITS = 20
-#: Labelled rows that the filters are fitted on, at most (on average).
-FIT_ROWS = 20_000
+#: Distinct texts of each language that its filter is fitted on, at most.
+FIT_TEXTS = 20_000
 #: An n-gram enters a language's filter if this share of its fitted documents hold it.
 MIN_SHARE = 0.01
 UNDETERMINED = "und"
@@ -83,16 +83,21 @@ def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([language, pa.array((pairs & np.uint64(2**32 - 1)).astype(np.int64))], ["language", "gram"])
 
 
-def fit_filters(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageFilters:
-    """Fit on ``labelled`` (``text, language``, both not null), about ``fit_rows`` rows of it at most.
+def fit_filters(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> LanguageFilters:
+    """Fit on ``labelled`` (``text, language``, both not null), up to ``fit_texts`` distinct texts of each language.
 
-    The rows are chosen by a hash of their text. The driver receives the n-grams that pass
-    ``MIN_SHARE``; their number is bounded by the sample, not by the corpus.
+    A language with fewer texts is fitted on all of them, however large the table is. The texts
+    with the smallest hashes are chosen. The driver receives the n-grams that pass ``MIN_SHARE``;
+    their number is bounded by the sample, not by the corpus.
     """
-    share = fit_rows / max(1, labelled.count())
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else labelled
-    sizes = {r[0]: r[1] for r in chosen.groupBy("language").count().collect()}
-    languages = sorted(sizes, key=lambda x: (-sizes[x], x))
+    labelled = labelled.select("text", "language", F.xxhash64("text").alias("hash"))
+    rows = {r[0]: r[1] for r in labelled.groupBy("language").count().collect()}
+    place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    first = labelled.select("language", "hash").distinct().withColumn("place", place).where(F.col("place") <= fit_texts)
+    found = first.groupBy("language").agg(F.count(F.lit(1)), F.max("hash")).collect()
+    sizes, last = {r[0]: r[1] for r in found}, [F.lit(x) for r in found for x in (r[0], r[2])]
+    chosen = labelled.where(F.col("hash") <= F.create_map(*last)[F.col("language")]).dropDuplicates(["language", "hash"]) if found else labelled
+    languages = sorted(sizes, key=lambda x: (-rows[x], x))
     masks = np.zeros((max(1, -(-len(languages) // 64)), 2**SLOT_BITS), np.uint64)
     if languages:
         least = F.create_map(*[F.lit(x) for name in languages for x in (name, max(1.0, MIN_SHARE * sizes[name]))])
@@ -161,6 +166,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
-    """Keep documents in a learned language: those that know at least ``least`` of a text's n-grams."""
-    found = identify(docs, fit_on_documents(docs))
+    """Keep documents in a learned language: those that know at least ``least`` of a text's n-grams.
+
+    The filters are fitted on labelled documents of all ids, so that a language with a single one is learned.
+    """
+    found = identify(docs, fit_filters(docs.select("text", F.col("lang").alias("language")).dropna()))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= least)).select(docs.columns)

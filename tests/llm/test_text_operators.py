@@ -173,6 +173,21 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(odd, language.fit_filters(table)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_few_texts(spark):
+    pick = random.Random(8)
+    texts = [(" ".join("".join(pick.choices(["ba", "do", "ki"], k=3)) for _ in range(20)), "common") for _ in range(2000)]
+    texts += [("one text that stands here many times", "common")] * 500
+    texts += [(" ".join("".join(pick.choices(["шу", "вра", "зел"], k=3)) for _ in range(20)), "rare") for _ in range(3)]
+    table = spark.createDataFrame(texts, "text string, language string")
+    filters = language.fit_filters(table, 50)
+    assert filters.languages == ["common", "rare"]
+    found = language.identify(table, filters)
+    assert found.where("language = 'rare' and lang_pred = 'rare' and known > 0.2").count() == 3
+    assert found.where("text not like 'one text%' and language != lang_pred").count() == 0
+    single = [(i, chr(0x4E00 + 50 * i) * 3 + chr(0x4E10 + 50 * i) * 5, f"l{i}", None, None) for i in range(12)]
+    assert language.in_known_language(spark.createDataFrame(single, SCHEMA)).count() == 12
+
+
 def test_main_text_of_pages(spark):
     page = "<nav>Menu</nav><article><h1>A &amp; B</h1><p>One <b>two</b><br>three<div class='ad'>Buy</div><p>End</article><footer>Foot</footer>"
     plain = "<div>All about the cats of this town</div><div>%s</div>"
