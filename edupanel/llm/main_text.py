@@ -1,9 +1,14 @@
-"""Main text of web pages: markup tells the article, repetition tells the site's furniture.
+"""Main text of web pages: repetition tells the site's furniture, and markup helps to decide.
 
-A page is cut into blocks of text. Blocks inside an article are its text; blocks inside menus,
-forms, adverts and the like are furniture. Sites also put furniture in plain elements, which
-markup does not give away but repetition does: the text outside articles of a host's pages is
-joined in a suffix array, runs that stand on several pages are taken out, and unique runs stay.
+A page is cut into blocks of text, and markup says whether a block lies in an article, in
+marked furniture (menus, forms, adverts and the like) or in neither. Sites also put furniture in
+plain elements, which only repetition gives away: in the sorted suffixes of
+all pages of a host, those that begin with the same run stand together, and a run that stands on
+more than a set share of the pages is furniture.
+
+The pages of a large host are dealt out in parts. A run on more than that share of all pages is
+on more than that share of at least one part's, so the parts name candidates, which are then
+counted over all parts. The result does not depend on the parts.
 """
 
 from __future__ import annotations
@@ -18,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupanel.llm.common import read_table, staged
-from edupanel.llm.passages import maximal_repeats
+from edupanel.llm.passages import rolling_hash
 
-#: A run repeated on other pages of its host is furniture from this many bytes on.
+#: Runs are compared from this many bytes on.
 LONG_RUN = 24
-#: Pages of one host in one suffix array, about. Furniture stands on far more than one page in so many.
-HOST_PAGES = 1000
+#: A run is furniture if it stands on more than this share of its host's pages, and on FEW_PAGES if there are so many.
+SHARE = 0.5
+FEW_PAGES = 3
+#: Bytes of markup whose pages are compared in one task, about.
+PART_BYTES = 4 << 20
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|\Z)"
@@ -98,71 +106,135 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
-def unique_runs(pages: list[list[str]]) -> list[list[str]]:
-    """The blocks of each page without runs of ``LONG_RUN`` bytes that another page holds too."""
-    texts = ["\n".join(blocks).encode() for blocks in pages]
-    covered = [np.zeros(len(t), bool) for t in texts]
-    for length, places in maximal_repeats(texts, LONG_RUN):
-        if len({page for page, _ in places}) > 1:
-            for page, start in places:
-                covered[page][start : start + length] = True
-    out = []
-    for text, cover in zip(texts, covered):
-        data = np.frombuffer(text, np.uint8)
-        space = (data == 32) | (data == 10)
-        # Only whole words go: a run may begin or end inside one.
-        words = np.flatnonzero(np.concatenate([[True], space[1:] != space[:-1]])) if len(data) else np.zeros(0, int)
-        gone = np.repeat(np.logical_and.reduceat(cover, words), np.diff(words, append=len(data))) if len(data) else cover
-        kept = data[~gone | space].tobytes().decode()
-        out.append([" ".join(line.split()) for line in kept.split("\n")])
-    return out
-
-
-def _host_runs(table: pa.Table) -> pa.Table:
-    blocks = table["outside"].to_pylist()
-    kept = unique_runs([[b["text"] for b in page] for page in blocks])
-    chosen = [[line for line, b in zip(lines, page) if b["open"]] for lines, page in zip(kept, blocks)]
-    return table.drop_columns(["outside", "host", "part"]).append_column("runs", pa.array(chosen, pa.list_(pa.string())))
+def _runs(text: bytes) -> np.ndarray:
+    """A hash of the ``LONG_RUN`` bytes at each start of a text."""
+    return rolling_hash(np.frombuffer(text, np.uint8), LONG_RUN) if len(text) >= LONG_RUN else np.zeros(0, np.uint64)
+
+
+def _joined(page: list[dict]) -> bytes:
+    return "\n".join(block["text"] for block in page).encode()
+
+
+def needed(pages: int) -> int:
+    """On how many of a host's pages a run must stand to be furniture."""
+    return max(2, min(pages, FEW_PAGES), int(SHARE * pages) + 1)
+
+
+def repeated_runs(texts: set[bytes], least: int) -> np.ndarray:
+    """Sorted hashes of the runs that at least ``least`` of the texts hold.
+
+    Suffixes are sorted by their first ``LONG_RUN`` bytes. A longer run needs no deeper order: it
+    is the union of the runs of this length inside it, which stand on as many pages.
+    """
+    order = np.sort(np.concatenate([np.zeros(0, np.uint64), *[np.unique(_runs(text)) for text in texts]]))
+    return np.unique(order[: len(order) - least + 1][order[least - 1 :] == order[: len(order) - least + 1]]) if len(order) >= least else order[:0]
+
+
+def without_furniture(page: list[dict], furniture: np.ndarray) -> str:
+    """The text of a page's blocks (``zone, text``), given the runs that are its host's furniture.
+
+    If the page has an article, its blocks stay whole. Otherwise all unmarked blocks stay, without the words that lie in furniture.
+    """
+    wanted = "article" if any(block["zone"] == "article" for block in page) else "open"
+    text = _joined(page)
+    change = np.zeros(len(text) + 1, np.int64)
+    if len(furniture):
+        runs = _runs(text)
+        starts = np.flatnonzero(furniture[np.minimum(np.searchsorted(furniture, runs), len(furniture) - 1)] == runs)
+        change[starts] += 1
+        change[starts + LONG_RUN] -= 1
+    covered = np.cumsum(change)[:-1] > 0
+    data, kept, at = np.frombuffer(text, np.uint8), [], 0
+    for block in page:
+        size = len(block["text"].encode())
+        part, cover = data[at : at + size], covered[at : at + size]
+        at += size + 1
+        if block["zone"] != wanted:
+            continue
+        if wanted == "article" or not cover.any():
+            kept.append(block["text"])
+        else:
+            # Only whole words go: a run may begin or end inside one.
+            space = part == 32
+            words = np.flatnonzero(np.concatenate([[True], space[1:] != space[:-1]]))
+            gone = np.repeat(np.logical_and.reduceat(cover, words), np.diff(words, append=size))
+            kept.append(" ".join(part[~gone | space].tobytes().decode().split()))
+    return "\n".join(line for line in kept if line)
+
+
+def _texts(table: pa.Table, furniture: np.ndarray) -> pa.Table:
+    found = [without_furniture(page, furniture) for page in table["blocks"].to_pylist()]
+    return table.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
+
+
+def _whole_host(table: pa.Table) -> pa.Table:
+    texts = {_joined(page) for page in table["blocks"].to_pylist()}
+    return _texts(table, repeated_runs(texts, needed(len(texts))))
+
+
+def _candidates(table: pa.Table) -> pa.Table:
+    texts = {_joined(page) for page in table["blocks"].to_pylist()}
+    runs = repeated_runs(texts, int(SHARE * len(texts)) + 1)
+    return pa.table({"host": pa.repeat(table["host"][0], len(runs)), "run": pa.array(runs.view(np.int64))})
+
+
+def _count(pages: pa.Table, candidates: pa.Table) -> pa.Table:
+    """On how many of a part's pages each candidate stands; a null run counts the pages."""
+    if not len(pages):
+        return pa.table({"host": pa.array([], pa.string()), "run": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    texts = {_joined(page) for page in pages["blocks"].to_pylist()}
+    runs = np.sort(candidates["run"].to_numpy().view(np.uint64))
+    n = np.zeros(len(runs), np.int64)
+    for text in texts:
+        n += np.isin(runs, _runs(text))
+    return pa.table({"host": pa.repeat(pages["host"][0], len(runs) + 1), "run": pa.array([None, *runs.view(np.int64).tolist()], pa.int64()),
+                     "n": pa.array([len(texts), *n.tolist()], pa.int64())})
+
+
+def _part_of_host(pages: pa.Table, furniture: pa.Table) -> pa.Table:
+    return _texts(pages, np.sort(furniture["run"].to_numpy().view(np.uint64)))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("zone", pa.string()), ("text", pa.string())]))
     for batch in batches:
-        texts, outside = [], []
-        for page in batch["html"].to_pylist():
-            blocks = page_blocks(page or "")
-            # An open block keeps its place as null until the host's pages have been compared.
-            has_article = any(zone == "article" for zone, _ in blocks)
-            texts.append([text if zone == "article" else None for zone, text in blocks if zone == "article" or (zone == "open" and not has_article)])
-            outside.append([{"text": text, "open": zone == "open" and not has_article} for zone, text in blocks if zone != "article"])
-        yield pa.RecordBatch.from_arrays(
-            [*[batch[c] for c in ("page_id", "url", "page_hash")], pa.array(texts, pa.list_(pa.string())),
-             pa.array(outside, pa.list_(pa.struct([("text", pa.string()), ("open", pa.bool_())])))],
-            ["page_id", "url", "page_hash", "blocks", "outside"])
-
-
-def main_text(pages: DataFrame) -> DataFrame:
+        blocks = [[{"zone": zone, "text": text} for zone, text in page_blocks(page or "")] for page in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*[batch[c] for c in ("page_id", "url", "host", "part")], pa.array(blocks, kind)], ["page_id", "url", "host", "part", "blocks"])
+
+
+def main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """``page_id, url, text, n_chars`` of each row of ``pages`` (``page_id, url, html``).
 
-    Blocks are joined by a line break. A page with an article keeps exactly its blocks. A page
-    without one keeps the unique runs of its blocks that are no marked furniture. Null and empty
-    pages have an empty text; pages without a URL count as one host; repeated rows are one page.
+    Blocks are joined by a line break; ``without_furniture`` tells which stay. Null and empty
+    pages have an empty text; pages without a URL count as one host; pages of equal text count once.
     """
     kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
-    parsed = pages.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("page_hash"), "html").mapInArrow(
-        _parse, f"page_id {kinds['page_id']}, url {kinds['url']}, page_hash long, blocks array<string>, outside array<struct<text: string, open: boolean>>")
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
-    outside = staged(parsed.select("page_hash", host.alias("host"), "outside").dropDuplicates(["page_hash"]), "page_furniture")
-    undecided = outside.where(F.exists("outside", lambda b: b["open"])).select("host").distinct()
-    sizes = outside.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / HOST_PAGES).alias("parts"))
-    runs = (
-        outside.join(undecided, "host", "left_semi").join(sizes, "host")
-        .withColumn("part", F.pmod("page_hash", "parts")).drop("parts")
-        .groupBy("host", "part").applyInArrow(_host_runs, "page_hash long, runs array<string>")
-    )
-    runs = staged(runs.where(F.size("runs") > 0), "host_runs")
-    text = F.when(F.col("runs").isNull(), F.col("blocks")).otherwise(F.col("runs"))
-    joined = parsed.drop("outside").join(runs, "page_hash", "left").withColumn("text", F.array_join(F.filter(text, lambda b: b != ""), "\n"))
-    return joined.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    parts = F.ceil(F.sum(F.octet_length("html")) / part_bytes).cast("int")
+    large = staged(pages.groupBy("host").agg(parts.alias("parts")).where("parts > 1"), "large_hosts")
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        return rows.select("page_id", "url", "host", "part", "html").mapInArrow(
+            _parse, f"page_id {kinds['page_id']}, url {kinds['url']}, host string, part int, blocks array<struct<zone: string, text: string>>")
+
+    result = f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
+    small = parsed(pages.join(large, "host", "left_anti").withColumn("part", F.lit(0))).groupBy("host").applyInArrow(_whole_host, result)
+    # Pages of equal text are in one part, so that they count once.
+    part = F.pmod(F.xxhash64(F.array_join("blocks.text", "\n")), "part").cast("int")
+    dealt = staged(parsed(pages.join(large, "host").withColumnRenamed("parts", "part")).withColumn("part", part), "large_host_pages")
+    groups = dealt.groupBy("host", "part")
+
+    def in_each_part(runs: DataFrame):
+        every = large.select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        return groups.cogroup(runs.join(every, "host").select("host", "part", "run").groupBy("host", "part"))
+
+    candidates = staged(groups.applyInArrow(_candidates, "host string, run long").distinct(), "candidate_runs")
+    counts = staged(in_each_part(candidates).applyInArrow(_count, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("n")), "run_counts")
+    total = counts.where("run is null").select("host", F.greatest(F.lit(2), F.least("n", F.lit(FEW_PAGES)), F.floor(SHARE * F.col("n")) + 1).alias("needed"))
+    furniture = staged(counts.where("run is not null").join(total, "host").where("n >= needed").select("host", "run"), "furniture_runs")
+    texts = small.unionByName(in_each_part(furniture).applyInArrow(_part_of_host, result))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

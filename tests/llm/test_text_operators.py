@@ -196,6 +196,21 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\nOne two three\nEnd", 2: "First story", 3: "Second tale", 4: ""}
 
 
+def test_furniture_is_what_most_pages_of_a_host_hold(spark):
+    pick = random.Random(4)
+    notice, phrase = "Read more stories in our weekly letter", "as the members of the town council said"
+    bodies = [" ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(12)]
+    bodies[1] = bodies[0]
+    bodies[2:5] = [f"{text} {phrase} {text[::-1]}" for text in bodies[2:5]]
+    rows, expected = [], {}
+    for i, body in enumerate(bodies):
+        rows.append((i, f"http://plain/{i}", f"<div>{notice}</div><div>{body}</div><div>Page number {i}</div>"))
+        expected[i] = f"{body}\nPage number {i}"
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for part_bytes in (1 << 20, 1000):
+        assert {r.page_id: r.text for r in main_text.main_text(pages, part_bytes).collect()} == expected
+
+
 def test_token_shards_round_trip(docs, tmp_path):
     ranks = {bytes([i]): i for i in range(256)}
     shards = token_shards.token_shards(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), ranks, stride=64, shard_sequences=10).cache()
