@@ -2,7 +2,7 @@
 
 A page is cut into blocks of text, and markup says whether a block lies in an article, in
 marked furniture (menus, forms, adverts and the like) or in neither. Sites also put furniture in
-plain elements, which only repetition gives away: in the sorted suffixes of
+plain elements, inside articles too, which only repetition gives away: in the sorted suffixes of
 all pages of a host, those that begin with the same run stand together, and a run that stands on
 more than a set share of the pages is furniture.
 
@@ -133,7 +133,8 @@ def repeated_runs(texts: set[bytes], least: int) -> np.ndarray:
 def without_furniture(page: list[dict], furniture: np.ndarray) -> str:
     """The text of a page's blocks (``zone, text``), given the runs that are its host's furniture.
 
-    If the page has an article, its blocks stay whole. Otherwise all unmarked blocks stay, without the words that lie in furniture.
+    If the page has an article, its blocks stay whole unless furniture fills more than half of
+    one. Otherwise all unmarked blocks stay, without the words that lie in furniture.
     """
     wanted = "article" if any(block["zone"] == "article" for block in page) else "open"
     text = _joined(page)
@@ -151,8 +152,11 @@ def without_furniture(page: list[dict], furniture: np.ndarray) -> str:
         at += size + 1
         if block["zone"] != wanted:
             continue
-        if wanted == "article" or not cover.any():
+        if not cover.any():
             kept.append(block["text"])
+        elif wanted == "article":
+            if 2 * cover.sum() <= size:
+                kept.append(block["text"])
         else:
             # Only whole words go: a run may begin or end inside one.
             space = part == 32

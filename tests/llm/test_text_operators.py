@@ -205,7 +205,8 @@ def test_furniture_is_what_most_pages_of_a_host_hold(spark):
     rows, expected = [], {}
     for i, body in enumerate(bodies):
         rows.append((i, f"http://plain/{i}", f"<div>{notice}</div><div>{body}</div><div>Page number {i}</div>"))
-        expected[i] = f"{body}\nPage number {i}"
+        rows.append((100 + i, f"http://marked/{i}", f"<main><div>{notice}</div><p>{body}</p></main><div>Page number {i}</div>"))
+        expected |= {i: f"{body}\nPage number {i}", 100 + i: body}
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     for part_bytes in (1 << 20, 1000):
         assert {r.page_id: r.text for r in main_text.main_text(pages, part_bytes).collect()} == expected
