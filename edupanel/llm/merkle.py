@@ -1,8 +1,9 @@
 """Merkle-tree fingerprints of documents: equal roots mean equal texts, unequal branches show edits.
 
 A text is cut into sections at blank lines, paragraphs at line breaks and clauses at the space
-after a punctuation mark. Each clause is a leaf; paragraphs, sections and the document hash
-their children. A fingerprint is the whole tree as text::
+after a punctuation mark. Long clauses, such as speech without punctuation or scripts without
+spaces, are cut further at places that their content decides, so that an edit moves no cut
+elsewhere. Each piece is a leaf; paragraphs, sections and the document hash their text. A fingerprint is the whole tree as text::
 
     root/section[paragraph(leaf.chars,leaf.chars);paragraph(...)]section[...]
 
@@ -18,20 +19,54 @@ from edupanel.llm.common import read_table, staged
 
 #: Rows of one part of the id order, on average.
 ORDER_ROWS = 1_000_000
+#: Clauses of more characters are cut after about one of CUT_WORDS words.
+LONG_CLAUSE, CUT_WORDS = 64, 8
+#: Pieces that are still longer, as without spaces, are cut after about one of CUT_CHARS characters.
+LONG_PIECE, CUT_CHARS = 128, 32
+#: Pieces that content does not cut, such as one character repeated, are cut at this length.
+LONGEST = 512
 
 
 def _node(text: Column) -> Column:
     return F.substring(F.md5(text), 1, 8)
 
 
+def _cut(tokens: Column, one_of: int, context: int) -> Column:
+    """Join tokens to pieces that end where a hash of the last ``context`` tokens has remainder 0; there are no line breaks inside."""
+
+    def marked(known: Column) -> Column:
+        def mark(token: Column, i: Column) -> Column:
+            before = [F.get(known, i - k) for k in range(context - 1, 0, -1)]
+            return F.when(F.pmod(F.xxhash64(*before, token), F.lit(one_of)) == 0, F.concat(token, F.lit("\n"))).otherwise(token)
+
+        return F.array_join(F.transform(known, mark), "")
+
+    # The outer array holds the tokens once, so that they are not split again for each token.
+    return F.split(F.rtrim(F.transform(F.array(tokens), marked)[0], F.lit("\n")), "\n", -1)
+
+
+def _pieces(clause: Column) -> Column:
+    """The leaves of a clause: itself, or its pieces if it is long."""
+
+    def by_length(piece: Column) -> Column:
+        return F.when(F.char_length(piece) <= LONGEST, F.array(piece)).otherwise(F.split(piece, r"(?<=\G.{%d})" % LONGEST))
+
+    def by_characters(piece: Column) -> Column:
+        return F.when(F.char_length(piece) <= LONG_PIECE, F.array(piece)).otherwise(
+            F.flatten(F.transform(_cut(F.split(piece, ""), CUT_CHARS, 3), by_length)))
+
+    return F.when(F.char_length(clause) <= LONG_CLAUSE, F.array(clause)).otherwise(
+        F.flatten(F.transform(_cut(F.split(clause, "(?<= )"), CUT_WORDS, 1), by_characters)))
+
+
 def fingerprint(text: Column) -> Column:
     """The tree of a text; null counts as empty."""
 
-    def leaf(clause: Column) -> Column:
-        return F.concat(_node(clause), F.lit("."), F.char_length(clause).cast("string"))
+    def leaf(piece: Column) -> Column:
+        return F.concat(_node(piece), F.lit("."), F.char_length(piece).cast("string"))
 
     def paragraph(line: Column) -> Column:
-        return F.array_join(F.transform(F.split(line, "(?<=[.,;:!?]) ", -1), leaf), ",")
+        return F.array_join(F.transform(F.flatten(F.transform(F.split(line, "(?<=[.,;:!?]) ", -1), _pieces)), leaf), ",")
 
     def section(block: Column) -> Column:
         inner = F.transform(F.split(block, "\n", -1), paragraph)
@@ -57,7 +92,7 @@ def _chars(found: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of characters in clauses that both fingerprints hold: 1 for equal texts, 0 for no common clause."""
+    """Share of characters in leaves that both fingerprints hold: 1 for equal texts, 0 for no common leaf."""
     both = _chars(F.array_intersect(leaves(a), leaves(b)))
     total = _chars(leaves(a)) + _chars(leaves(b))
     return F.when(root(a) == root(b), 1.0).otherwise(F.coalesce(2.0 * both / F.nullif(total, F.lit(0)), F.lit(0.0)))

@@ -131,6 +131,18 @@ def test_fingerprints_of_edited_texts(docs):
     assert merkle.compare_with_next(docs).count() == docs.count()
 
 
+def test_half_edited_texts_without_punctuation_stay_half_alike(spark):
+    pick = random.Random(6)
+    speech = [" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(600)) for _ in range(2)]
+    unspaced = ["".join(chr(pick.randint(0x4E00, 0x9FFF)) for _ in range(3000)) for _ in range(2)]
+    rows = [(1, speech[0]), (2, speech[1]), (3, unspaced[0]), (4, unspaced[1])]
+    found = merkle.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(0.4 < r.near_edited < 0.6 and r.near_next < 0.1 for r in found)
+    table = spark.createDataFrame([("x" * 5000, "x" * 2500 + "y" * 2500), (unspaced[0], "new" + unspaced[0])], "a string, b string")
+    alike = table.select(merkle.likeness(merkle.fingerprint(table.a), merkle.fingerprint(table.b))).collect()
+    assert alike[0][0] > 0.3 and alike[1][0] > 0.9
+
+
 def test_mix_reaches_its_targets(spark):
     rows = spark.range(3000).selectExpr("id doc_id", "concat('s', id % 4) source", "id % 90 size")
     mixed = mixing.mix_sources(rows)
