@@ -189,8 +189,10 @@ def _count(pages: pa.Table, candidates: pa.Table) -> pa.Table:
     texts = {_joined(page) for page in pages["blocks"].to_pylist()}
     runs = np.sort(candidates["run"].to_numpy().view(np.uint64))
     n = np.zeros(len(runs), np.int64)
-    for text in texts:
-        n += np.isin(runs, _runs(text))
+    for text in texts if len(runs) else ():
+        found = _runs(text)
+        at = np.minimum(np.searchsorted(runs, found), len(runs) - 1)
+        n[np.unique(at[runs[at] == found])] += 1
     return pa.table({"host": pa.repeat(pages["host"][0], len(runs) + 1), "run": pa.array([None, *runs.view(np.int64).tolist()], pa.int64()),
                      "n": pa.array([len(texts), *n.tolist()], pa.int64())})
 
@@ -227,17 +229,17 @@ def main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     # Pages of equal text are in one part, so that they count once.
     part = F.pmod(F.xxhash64(F.array_join("blocks.text", "\n")), "part").cast("int")
     dealt = staged(parsed(pages.join(large, "host").withColumnRenamed("parts", "part")).withColumn("part", part), "large_host_pages")
-    groups = dealt.groupBy("host", "part")
 
-    def in_each_part(runs: DataFrame):
+    def in_each_part(pages: DataFrame, runs: DataFrame):
         every = large.select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        return groups.cogroup(runs.join(every, "host").select("host", "part", "run").groupBy("host", "part"))
+        return pages.groupBy("host", "part").cogroup(runs.join(every, "host").select("host", "part", "run").groupBy("host", "part"))
 
-    candidates = staged(groups.applyInArrow(_candidates, "host string, run long").distinct(), "candidate_runs")
-    counts = staged(in_each_part(candidates).applyInArrow(_count, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("n")), "run_counts")
+    candidates = staged(dealt.groupBy("host", "part").applyInArrow(_candidates, "host string, run long").distinct(), "candidate_runs")
+    open_hosts = dealt.join(candidates.select("host").distinct(), "host", "left_semi")
+    counts = staged(in_each_part(open_hosts, candidates).applyInArrow(_count, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("n")), "run_counts")
     total = counts.where("run is null").select("host", F.greatest(F.lit(2), F.least("n", F.lit(FEW_PAGES)), F.floor(SHARE * F.col("n")) + 1).alias("needed"))
     furniture = staged(counts.where("run is not null").join(total, "host").where("n >= needed").select("host", "run"), "furniture_runs")
-    texts = small.unionByName(in_each_part(furniture).applyInArrow(_part_of_host, result))
+    texts = small.unionByName(in_each_part(dealt, furniture).applyInArrow(_part_of_host, result))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
