@@ -13,6 +13,7 @@ from edupanel import runtime
 
 from edupanel.plans import decisions as D
 from edupanel.plans import load as L
+from edupanel.plans import outcomes as O
 from edupanel.plans import panel as PN
 from edupanel.plans import providers as P
 from edupanel.plans import quality as Q
@@ -181,11 +182,11 @@ def panel_missing_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def panel_mean_fill(spark: SparkSession, base: str) -> DataFrame:
-    return PN.mean_fill(PN.panel_all(Tables(spark, base)))
+    return PN.mean_fill(R.saved_panel(spark, base))
 
 
 def survivor_providers(spark: SparkSession, base: str) -> DataFrame:
-    return PN.survivor_providers(PN.panel_all(Tables(spark, base)))
+    return PN.survivor_providers(R.saved_panel(spark, base))
 
 
 def mask_counts_by_year(spark: SparkSession, base: str) -> DataFrame:
@@ -284,7 +285,7 @@ def mice_final_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _one_column(spark: SparkSession, base: str):
-    return IM.one_column_fit(PN.panel_all(Tables(spark, base)), "ssr_all")
+    return IM.one_column_fit(R.saved_panel(spark, base), "ssr_all")
 
 
 def impute_one_column(spark: SparkSession, base: str) -> DataFrame:
@@ -318,6 +319,30 @@ def staff_adjust_multiplier(spark: SparkSession, base: str) -> DataFrame:
     return R.calibrate_mean_filled(spark, base, sessional_multiplier=2.0)
 
 
+def calibration_scenarios(spark: SparkSession, base: str) -> DataFrame:
+    return R.calibration_scenarios(spark, base)
+
+
+def imputation_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return R.imputation_backtest(spark, base)
+
+
+# --- providers and their outcomes -----------------------------------------------------------------
+
+def provider_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return O.scorecard(R.saved_panel(spark, base))
+
+
+def decision_followup(spark: SparkSession, base: str) -> DataFrame:
+    return O.decision_followup(R.saved_panel(spark, base), decision_negative_keys(spark, base))
+
+
+def staffing_outcome_model(spark: SparkSession, base: str) -> DataFrame:
+    return O.outcome_model(R.saved_panel(spark, base))
+
+
+# --- end-to-end runs ------------------------------------------------------------------------------
+
 def combined_run(spark: SparkSession, base: str) -> DataFrame:
     return R.combined_run(spark, base)
 

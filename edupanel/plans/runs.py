@@ -44,6 +44,11 @@ def mice_state_dir(spark: SparkSession, base: str, tag: str, bounds, inputs: lis
     return f"{runtime.checkpoint_root(spark)}/edupanel-mice/{tag}-{fp}"
 
 
+def saved_panel(spark: SparkSession, base: str) -> DataFrame:
+    """The full panel, built once and stored, for jobs that read it several times."""
+    return runtime.saved(PN.panel_all(Tables(spark, base)), "panel")
+
+
 def imputed_panel(spark: SparkSession, base: str, bounds=IM.COMBINED_BOUNDS, tag: str = "combined") -> MiceResult:
     """Impute the full panel with ``bounds``, resuming or reusing saved state for these inputs."""
     t = Tables(spark, base)
@@ -60,7 +65,7 @@ def impute_bounds_check(spark: SparkSession, base: str, bounds=IM.COMBINED_BOUND
 
     Raises when any of the last three is not zero.
     """
-    raw = PN.panel_all(Tables(spark, base))
+    raw = saved_panel(spark, base)
     imp = panel_impute(spark, base, bounds)
     keys = ["code_year", "primary_bfoe"]
     r = raw.select(*[F.col(k).alias(f"r_{k}") for k in keys], *[F.col(c).alias(f"raw_{c}") for c in PN.IMPUTED])
@@ -98,12 +103,24 @@ def staff_adjust(spark: SparkSession, base: str) -> DataFrame:
 
 
 def calibrate_mean_filled(spark: SparkSession, base: str, sessional_multiplier: float = 1.0) -> DataFrame:
-    panel = PN.mean_fill(PN.panel_all(Tables(spark, base)))
+    panel = PN.mean_fill(saved_panel(spark, base))
     return C.staff_adjust(panel, sessional_multiplier=sessional_multiplier)
 
 
+def calibration_scenarios(spark: SparkSession, base: str) -> DataFrame:
+    """Calibrated staffing figures per sector and year for nine pairs of multipliers."""
+    return C.scenarios(panel_impute(spark, base))
+
+
+def imputation_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of imputing the latest year's staffing return from everything else."""
+    hidden = IM.hide_latest_year(saved_panel(spark, base))
+    state = mice_state_dir(spark, base, "backtest", IM.COMBINED_BOUNDS)
+    return IM.backtest(hidden, state_dir=state, resume=True)
+
+
 def sector_benchmark_gap(spark: SparkSession, base: str) -> DataFrame:
-    return C.sector_gaps(PN.mean_fill(PN.panel_all(Tables(spark, base))))
+    return C.sector_gaps(PN.mean_fill(saved_panel(spark, base)))
 
 
 def combined_run(spark: SparkSession, base: str, out: str | None = None, strict: bool = True) -> DataFrame:
