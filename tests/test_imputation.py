@@ -88,6 +88,35 @@ def test_mice_resume_gives_uninterrupted_result(spark):
     assert [t["round"] for t in done.trace] == list(range(1, done.rounds + 1))
 
 
+def test_killed_run_goes_on_with_the_round_it_was_in(spark, monkeypatch):
+    X = made_up_table(seed=11)
+    df, spec, state = to_frame(spark, X), MiceSpec(columns=COLS, bounds={c: (lo, hi) for c, lo, hi in zip(COLS, LO, HI)}, max_iter=14, tol=0.0), _state(spark)
+    whole = mice(df, spec, _state(spark))
+    saved, save, sums = [], mice_module._save_round, mice_module.column_moments
+
+    def save_and_note(spark, progress, number, steps):
+        save(spark, progress, number, steps)
+        saved.append(number)
+
+    def sums_until_round_eight(*args):
+        if saved and saved[-1] == 7:
+            raise KeyboardInterrupt
+        return sums(*args)
+
+    monkeypatch.setattr(mice_module, "_save_round", save_and_note)
+    monkeypatch.setattr(mice_module, "column_moments", sums_until_round_eight)
+    with pytest.raises(KeyboardInterrupt):
+        mice(df, spec, state)
+    assert saved == [1, 2, 3, 4, 5, 6, 7]
+    monkeypatch.setattr(mice_module, "column_moments", sums)
+    done = mice(df, spec, state, resume=True)
+    assert saved == list(range(1, 15)) and done.rounds == 14
+    assert [t["round"] for t in done.trace] == list(range(1, 15))
+    assert [t["max_change"] for t in done.trace] == pytest.approx([t["max_change"] for t in whole.trace], rel=1e-6)
+    one, two = (x.table.orderBy("row_id").toPandas()[COLS].to_numpy() for x in (done, whole))
+    assert np.allclose(one, two, rtol=1e-9, atol=1e-9)
+
+
 def test_columns_with_nested_gaps_share_a_job_and_complete_ones_are_fitted(spark, monkeypatch):
     monkeypatch.setattr(mice_module, "SAVED_ROUNDS", 2)
     X = made_up_table(seed=4, n=80)
