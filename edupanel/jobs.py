@@ -8,6 +8,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from edupanel import runtime
 
@@ -21,7 +22,7 @@ from edupanel.plans import runs as R
 from edupanel.plans import imputation as IM
 from edupanel.plans import calibration as C
 from edupanel.operators.mice import trace_frame
-from edupanel.operators.versioned import VersionedTable
+from edupanel.operators.merge import read_partitions
 from edupanel.sources.csv import read_csv, read_written_csv, write_csv
 from edupanel.sources.schemas import SCHEMAS
 from edupanel.streaming import jobs as S
@@ -238,7 +239,8 @@ def decision_year_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def _quarantined(spark: SparkSession, flagged: DataFrame, name: str, columns: list[str]) -> DataFrame:
     path = runtime.output_path(spark, name)
     Q.write_split(flagged, path)
-    return spark.read.parquet(path).where(F.col("status") == "quarantine").select(*columns)
+    schema = StructType([*flagged.schema.fields, StructField("status", StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == "quarantine").select(*columns)
 
 
 def load_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -409,24 +411,20 @@ def load_stream_totals(spark: SparkSession, base: str) -> DataFrame:
 def decision_counts_merge(spark: SparkSession, base: str) -> DataFrame:
     """Merge the decisions, delivered by publication year, into a count table."""
     t = Tables(spark, base)
-    target = _state_folder(spark, base, "decision_counts_merged", R.DECISION_INPUTS)
+    target = _state_folder(spark, base, "decision_counts_by_delivery", R.DECISION_INPUTS)
     decisions = t.regulator_decisions()
     for delivery_id, delivery in D.deliveries_by_publication_year(decisions, f"{target}-deliveries"):
-        S.merge_decision_delivery(spark, target, delivery, t.provider_register(), delivery_id)
-    return VersionedTable(spark, target).read()
+        S.merge_decision_delivery(delivery, t.provider_register(), target, delivery_id)
+    return S.merged_decision_counts(spark, target)
 
 
 def panel_year_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the panel into a table one reference year at a time."""
-    t = Tables(spark, base)
-    folder = _state_folder(spark, base, "panel_upsert", R.PANEL_INPUTS)
-    panel_path = f"{folder}/source_panel"
-    PN.panel_all(t).write.mode("overwrite").parquet(panel_path)
-    panel = spark.read.parquet(panel_path)
-    years = sorted(r[0] for r in panel.select("ref_year").distinct().collect())
-    for y in years:
-        S.upsert_panel_delivery(spark, f"{folder}/target", panel.where(F.col("ref_year") == y), f"ref_year={y}")
-    return VersionedTable(spark, f"{folder}/target").read().select(*PN.PANEL_COLUMNS)
+    target = _state_folder(spark, base, "panel_upserted", R.PANEL_INPUTS)
+    panel = R.saved_panel(spark, base)
+    for row in panel.select("ref_year").distinct().collect():
+        S.upsert_panel_delivery(panel.where(F.col("ref_year") == row["ref_year"]), target)
+    return read_partitions(spark, target, panel.schema)
 
 
 # --- CSV exchange ---------------------------------------------------------------------------------

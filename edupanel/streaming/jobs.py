@@ -1,26 +1,27 @@
 """Streaming and merge jobs over regulator decisions and student load.
 
 * :func:`run_decision_counts_stream` keeps raw flag counts per (prv, year, type) in the
-  stream's checkpointed state; after every micro-batch the updated keys, multiplied by their
-  register listings (a static table), replace their rows in a versioned result table.
+  stream's checkpointed state; every micro-batch writes its updated keys, multiplied by their
+  register listings (a static table), to a partition of its own, and readers take each key's last.
 * :func:`run_decision_flags_stream` appends flag rows through the file sink, whose commit
   log makes the output exactly-once across restarts.
 * :func:`run_load_totals_stream` keeps per-code_year totals in state, accepting late rows for
-  any year (no watermark: totals never close), and upserts them like the counts.
-* :func:`merge_decision_delivery` folds one delivered batch of decisions into a count table and
-  records the delivery so that a repeat changes nothing.
+  any year (no watermark: totals never close), and publishes them like the counts.
+* :func:`merge_decision_delivery` stores the counts of one delivered batch of decisions under the
+  delivery's name, so that a repeat replaces itself; :func:`merged_decision_counts` adds them up.
 * :func:`upsert_panel_delivery` replaces all rows of each delivered code_year in a panel table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from edupanel.operators.flags import count_flags
-from edupanel.operators.versioned import VersionedTable, add_counts, replace_keys
+from edupanel.operators.merge import latest, read_partitions, upsert, write_partitions
 from edupanel.plans import decisions as D
 from edupanel.streaming.sources import stream_table
 
@@ -33,23 +34,29 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def _upsert_batch(table: VersionedTable, keys: Sequence[str], prepare=None):
+COUNT_FIELDS = [StructField("prv", StringType()), StructField("ref_year", IntegerType()), StructField("DecisionType", StringType()),
+                *[StructField(c, LongType()) for c in D.COUNT_COLUMNS]]
+TOTAL_FIELDS = [StructField("code_year", StringType()), StructField("eftsl", DoubleType()), StructField("rows", LongType())]
+
+
+def _publish(path: str, prepare: Callable[[DataFrame], DataFrame]):
+    """Write every micro-batch's updated keys to a partition named by its number, which a restart repeats."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = prepare(batch) if prepare else batch
-        base = table.base_for(batch_id)
-        current = table.read(base) if base >= 0 else None
-        table.commit(replace_keys(current, updates, keys), batch_id, base, [])
+        write_partitions(prepare(batch).withColumn("batch", F.lit(batch_id).cast("long")), path, "batch")
 
     return handle
 
 
+def _published(spark: SparkSession, path: str, fields: list[StructField], keys: Sequence[str]) -> DataFrame:
+    return latest(read_partitions(spark, path, StructType([*fields, StructField("batch", LongType())])), keys, "batch")
+
+
 def run_decision_counts_stream(
     spark: SparkSession, base: str, register: DataFrame, checkpoint: str, result: str, files_per_batch: int = 1
 ) -> DataFrame:
     stream = stream_table(spark, base, "regulator_decisions", files_per_batch)
     records = D.countable_records(stream)
     raw = count_flags(records, COUNT_KEYS, D.count_expressions())
-    table = VersionedTable(spark, result)
 
     def prepare(batch: DataFrame) -> DataFrame:
         # Register listings are static: multiply the updated raw counts at output time.
@@ -58,8 +65,8 @@ def run_decision_counts_stream(
         w = F.coalesce(F.col("copies"), F.lit(1).cast("long"))
         return joined.select(*COUNT_KEYS, *[(F.col(c) * w).alias(c) for c in D.COUNT_COLUMNS])
 
-    _run(raw.writeStream.outputMode("update").foreachBatch(_upsert_batch(table, COUNT_KEYS, prepare)), checkpoint)
-    return table.read()
+    _run(raw.writeStream.outputMode("update").foreachBatch(_publish(result, prepare)), checkpoint)
+    return _published(spark, result, COUNT_FIELDS, COUNT_KEYS)
 
 
 def run_decision_flags_stream(
@@ -78,35 +85,26 @@ def run_load_totals_stream(spark: SparkSession, base: str, checkpoint: str, resu
         .groupBy("code_year")
         .agg(F.sum("EFTSL").alias("eftsl"), F.count(F.lit(1)).alias("rows"))
     )
-    table = VersionedTable(spark, result)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select("code_year", F.coalesce(F.col("eftsl"), F.lit(0.0)).alias("eftsl"), "rows")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_batch(table, ["code_year"], prepare)), checkpoint)
-    return table.read()
+    _run(totals.writeStream.outputMode("update").foreachBatch(_publish(result, prepare)), checkpoint)
+    return _published(spark, result, TOTAL_FIELDS, ["code_year"])
+
+
+def merge_decision_delivery(delivery: DataFrame, register: DataFrame, target: str, delivery_id: str) -> None:
+    """Store one delivery's decision counts in ``target``; a repeated delivery replaces itself."""
+    counts = D.decision_counts(delivery, register).withColumn("delivery", F.lit(delivery_id))
+    write_partitions(counts, target, "delivery")
 
 
-def merge_decision_delivery(
-    spark: SparkSession, target: str, delivery: DataFrame, register: DataFrame, delivery_id: str
-) -> bool:
-    """Add one delivery's decision counts into ``target``; False if it was applied before."""
-    table = VersionedTable(spark, target)
-    ptr = table.pointer()
-    if ptr and delivery_id in ptr.get("applied", []):
-        return False
-    delta = D.decision_counts(delivery, register)
-    version = (ptr["version"] + 1) if ptr else 0
-    current = table.read() if ptr else None
-    merged = add_counts(current, delta, COUNT_KEYS, D.COUNT_COLUMNS)
-    table.commit(merged, version, ptr["version"] if ptr else -1, [*(ptr or {}).get("applied", []), delivery_id])
-    return True
+def merged_decision_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Decision counts over all deliveries in ``target``."""
+    counts = read_partitions(spark, target, StructType([*COUNT_FIELDS, StructField("delivery", StringType())]))
+    return counts.groupBy(*COUNT_KEYS).agg(*[F.sum(c).alias(c) for c in D.COUNT_COLUMNS])
 
 
-def upsert_panel_delivery(spark: SparkSession, target: str, delivery: DataFrame, delivery_id: str) -> None:
+def upsert_panel_delivery(delivery: DataFrame, target: str) -> None:
     """Replace every target row of each code_year in ``delivery`` by the delivered rows."""
-    table = VersionedTable(spark, target)
-    ptr = table.pointer()
-    version = (ptr["version"] + 1) if ptr else 0
-    merged = replace_keys(table.read() if ptr else None, delivery, ["code_year"])
-    table.commit(merged, version, ptr["version"] if ptr else -1, [*(ptr or {}).get("applied", []), delivery_id])
+    upsert(delivery, target, ["code_year", "ref_year"], "ref_year")

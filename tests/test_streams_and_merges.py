@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from edupanel import jobs, runtime
-from edupanel.operators.versioned import VersionedTable
+from edupanel.operators.merge import read_partitions
 from edupanel.plans import decisions as D
 from edupanel.plans import load as L
+from edupanel.operators.mice import NoObservedValues
+from edupanel.sources.schemas import SCHEMAS
 from edupanel.sources.tables import Tables
 from edupanel.streaming import jobs as S
 
@@ -108,9 +110,9 @@ def test_decision_merge_is_idempotent(spark, small_dir):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/counts"
     deliveries = D.deliveries_by_publication_year(t.regulator_decisions(), target + "-deliveries")
     for did, d in reversed(deliveries):
-        assert S.merge_decision_delivery(spark, target, d, t.provider_register(), did)
-    assert not S.merge_decision_delivery(spark, target, deliveries[0][1], t.provider_register(), deliveries[0][0])
-    got = VersionedTable(spark, target).read()
+        S.merge_decision_delivery(d, t.provider_register(), target, did)
+    S.merge_decision_delivery(deliveries[0][1], t.provider_register(), target, deliveries[0][0])
+    got = S.merged_decision_counts(spark, target)
     exp = D.decision_counts(t.regulator_decisions(), t.provider_register())
     assert_same_rows(got.toPandas(), exp.toPandas())
 
@@ -123,9 +125,20 @@ def test_panel_upsert_replaces_code_years(spark, small_dir):
     years = sorted(r[0] for r in panel.select("ref_year").distinct().collect())
     # A stale first version of one year, then every year in reverse order, one repeated.
     stale = panel.where(F.col("ref_year") == years[0]).withColumn("success_all", F.lit(-1.0))
-    S.upsert_panel_delivery(spark, target, stale, "stale")
-    for y in reversed(years):
-        S.upsert_panel_delivery(spark, target, panel.where(F.col("ref_year") == y), f"y{y}")
-    S.upsert_panel_delivery(spark, target, panel.where(F.col("ref_year") == years[-1]), f"y{years[-1]}")
-    got = VersionedTable(spark, target).read().select(*panel.columns)
+    S.upsert_panel_delivery(stale, target)
+    some = F.col("code_year") < stale.agg(F.median(F.expr("cast(split(code_year, '-')[0] as int)")).cast("string")).first()[0]
+    for rows in (*(panel.where(F.col("ref_year") == y) for y in reversed(years[1:])), panel.where((F.col("ref_year") == years[0]) & some), panel.where(~some), panel.where(~some)):
+        S.upsert_panel_delivery(rows, target)
+    got = read_partitions(spark, target, panel.schema)
     assert_same_rows(got.toPandas(), panel.toPandas())
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.decision_counts_merge, jobs.panel_year_upsert, jobs.load_validation, jobs.staff_validation, jobs.rates_validation,
+                jobs.decision_counts_stream, jobs.load_stream_totals, jobs.provider_scorecard, jobs.decision_followup, jobs.panel_all):
+        found = job(spark, str(tmp_path))
+        assert found.count() == 0 and found.columns
+    with pytest.raises(NoObservedValues):
+        jobs.impute_one_column(spark, str(tmp_path))
