@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edupanel.llm.byte_arrays import byte_blocks, mix64
-from edupanel.llm.common import read_table
+from edupanel.llm.common import packed, read_table, unpacked
 
 GRAM = 4
 SLOT_BITS = 20
@@ -170,5 +170,5 @@ def in_known_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
 
     The filters are fitted on labelled documents of all ids, so that a language with a single one is learned.
     """
-    found = identify(docs, fit_filters(docs.select("text", F.col("lang").alias("language")).dropna()))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= least)).select(docs.columns)
+    found = identify(packed(docs), fit_filters(docs.select("text", F.col("lang").alias("language")).dropna()))
+    return unpacked(found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= least)), docs.columns)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm.common import SPACES, ascii_lower, read_table, staged
+from edupanel.llm.common import SPACES, ascii_lower, packed, read_table, staged, unpacked
 
 MIN_DOCUMENTS = 10
 
@@ -67,6 +67,17 @@ class LineRuns:
         return self._merged(runs).where(F.col("n") >= min_documents).select("a", "b")
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """``lines`` without those at the rising positions ``gone``, joined again: the runs between them are copied whole."""
+    def joined(known: Column) -> Column:
+        after = F.concat(F.array(F.lit(0)), F.transform(gone, lambda i: i + 1))
+        runs = F.zip_with(after, F.concat(gone, F.array(F.size(known))), lambda a, b: F.slice(known, a + 1, b - a))
+        return F.array_join(F.flatten(runs), "\n")
+
+    # The outer array holds the lines once, so that they are not split again for each run.
+    return F.transform(F.array(lines), joined)[0]
+
+
 def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS, min_chars: int = 1,
                       runs: LineRuns | None = None) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` documents hold.
@@ -80,27 +91,20 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int =
     docs = docs.drop("n_lines", "n_dropped")
     runs.add(document_lines(docs, text, min_chars))
     shared = staged(runs.frequent(min_documents), "shared_lines")
-    columns = [F.col(c) for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
-    keyed = docs.withColumn("_row", F.xxhash64(*columns)).withColumn("_row2", F.hash(*columns))
-    held = keyed.select("_row", "_row2", F.explode(F.array_distinct(F.transform(
-        F.filter(line_keys(F.col(text)), lambda key: F.char_length(key) >= min_chars), line_hash))).alias("line"))
+    # Equal texts lose the same lines, so what goes is found once for each text.
+    name = [F.xxhash64(text).alias("a"), F.hash(text).alias("b")]
+    held = docs.select(F.struct(*name).alias("doc"), F.posexplode(F.transform(line_keys(F.col(text)), lambda key: F.when(F.char_length(key) >= min_chars, line_hash(key)))).alias("at", "line"))
     found = (
-        held.select("_row", "_row2", "line.a", "line.b")
-        .join(shared, ["a", "b"], "left_semi")
-        .groupBy("_row", "_row2")
-        .agg(F.collect_set(F.struct("a", "b")).alias("_shared"))
-    )
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    kept = F.filter(F.arrays_zip(lines.alias("line"), line_keys(F.col(text)).alias("key")),
-                    lambda x: ~F.array_contains(F.col("_shared"), line_hash(x["key"])))
-    return (
-        keyed.join(found, ["_row", "_row2"], "left")
-        .withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("_kept", F.when(F.col("_shared").isNotNull(), F.transform(kept, lambda x: x["line"])))
-        .withColumn("n_dropped", F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
-        .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")))
-        .select(*docs.columns, "n_lines", "n_dropped")
+        held.select("doc", "at", "line.a", "line.b").join(shared, ["a", "b"], "left_semi")
+        .groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("gone"))
     )
+    rows = packed(docs, text)
+    rows = rows.withColumn("doc", F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"))).join(found, "doc", "left")
+    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
+    rows = rows.withColumn("n_lines", F.size(lines).cast("long")).withColumn("n_dropped", F.coalesce(F.size("gone"), F.lit(0)).cast("long"))
+    rows = rows.withColumn("text", F.when(F.col("n_dropped") > 0, _without(lines, F.col("gone"))).otherwise(F.col("text")))
+    own = [F.col("text").alias(c) if c == text else F.col(f"rest.`{c}`") for c in docs.columns]
+    return rows.select(*own, "n_lines", "n_dropped")
 
 
 def kept_line_digests(spark: SparkSession, base: str) -> DataFrame:
@@ -113,4 +117,4 @@ def kept_line_digests(spark: SparkSession, base: str) -> DataFrame:
 
 def without_shared_lines(docs: DataFrame) -> DataFrame:
     """The documents, each without the lines that many of them share."""
-    return drop_shared_lines(docs).select(docs.columns)
+    return unpacked(drop_shared_lines(packed(docs)), docs.columns)

@@ -3,7 +3,9 @@
 A text is cut into sections at blank lines, paragraphs at line breaks and clauses at the space
 after a punctuation mark. Long clauses, such as speech without punctuation or scripts without
 spaces, are cut further at places that their content decides, so that an edit moves no cut
-elsewhere. Each piece is a leaf; paragraphs, sections and the document hash their text. A fingerprint is the whole tree as text::
+elsewhere. Each piece is a leaf, which hashes its text; paragraphs, sections and the document hash the
+hashes below them. Leaves keep the white space between them, so equal roots mean equal texts. A
+fingerprint is the whole tree as text, with the first 8 digits of every hash but the root's::
 
     root/section[paragraph(leaf.chars,leaf.chars);paragraph(...)]section[...]
 
@@ -12,13 +14,16 @@ so two documents can be compared branch by branch without their texts.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupanel.llm.common import read_table, staged
 
-#: Rows of one part of the id order, on average.
-ORDER_ROWS = 1_000_000
+#: Bytes of text in one part of the id order, about, and parts at most.
+PART_BYTES, MOST_PARTS = 64 << 20, 100_000
 #: Clauses of more characters are cut after about one of CUT_WORDS words.
 LONG_CLAUSE, CUT_WORDS = 64, 8
 #: Pieces that are still longer, as without spaces, are cut after about one of CUT_CHARS characters.
@@ -27,8 +32,14 @@ LONG_PIECE, CUT_CHARS = 128, 32
 LONGEST = 512
 
 
-def _node(text: Column) -> Column:
-    return F.substring(F.md5(text), 1, 8)
+def _branch(below: Column, shown: Callable[[Column, Column], Column]) -> Column:
+    """A branch ``hash, tree`` over an array of branches: ``shown`` writes its first digits and the trees below."""
+    digest = F.md5(F.array_join(F.transform(below, lambda x: x["hash"]), ""))
+
+    def named(hash_: Column) -> Column:
+        return F.struct(hash_.alias("hash"), shown(F.substring(hash_, 1, 8), F.transform(below, lambda x: x["tree"])).alias("tree"))
+
+    return F.transform(F.array(digest), named)[0]
 
 
 def _cut(tokens: Column, one_of: int, context: int) -> Column:
@@ -62,20 +73,24 @@ def _pieces(clause: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The tree of a text; null counts as empty."""
 
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use`` of a value that is computed once, however often it occurs there."""
+        return F.transform(F.array(value), use)[0]
+
     def leaf(piece: Column) -> Column:
-        return F.concat(_node(piece), F.lit("."), F.char_length(piece).cast("string"))
+        return once(F.md5(piece), lambda h: F.struct(h.alias("hash"), F.concat(F.substring(h, 1, 8), F.lit("."), F.char_length(piece).cast("string")).alias("tree")))
 
     def paragraph(line: Column) -> Column:
-        return F.array_join(F.transform(F.flatten(F.transform(F.split(line, "(?<=[.,;:!?]) ", -1), _pieces)), leaf), ",")
+        leaves_ = F.transform(F.flatten(F.transform(F.split(line, "(?<=[.,;:!?] )", -1), _pieces)), leaf)
+        return once(leaves_, lambda x: _branch(x, lambda h, trees: F.concat(h, F.lit("("), F.array_join(trees, ","), F.lit(")"))))
 
     def section(block: Column) -> Column:
-        inner = F.transform(F.split(block, "\n", -1), paragraph)
-        return F.array_join(F.transform(inner, lambda p: F.concat(_node(p), F.lit("("), p, F.lit(")"))), ";")
+        lines = F.transform(F.split(block, "\n", -1), paragraph)
+        return once(lines, lambda x: _branch(x, lambda h, trees: F.concat(h, F.lit("["), F.array_join(trees, ";"), F.lit("]"))))
 
-    text = F.coalesce(text, F.lit(""))
-    sections = F.transform(F.split(text, "\n\n", -1), section)
-    tree = F.array_join(F.transform(sections, lambda s: F.concat(_node(s), F.lit("["), s, F.lit("]"))), "")
-    return F.concat(F.substring(F.sha2(text, 256), 1, 32), F.lit("/"), tree)
+    sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), section)
+    return once(sections, lambda x: F.concat(
+        F.substring(F.sha2(F.array_join(F.transform(x, lambda s: s["hash"]), ""), 256), 1, 32), F.lit("/"), F.array_join(F.transform(x, lambda s: s["tree"]), "")))
 
 
 def root(tree: Column) -> Column:
@@ -107,25 +122,48 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
     return F.filter(at, lambda i: i >= 0)
 
 
-def next_in_order(keys: DataFrame) -> DataFrame:
-    """For each distinct row of ``keys`` (``id, hash, ...``), the next one by descending id; after the last, the first.
+def _order_parts(rows: DataFrame) -> Column:
+    """Number of the part of the descending id order that a row of ``id, hash, text`` belongs to.
 
-    The order is cut into parts at quantiles of the id, so that no task sorts all rows; only
-    the first row of each part meets the others. Null ids come last, ties go by hash.
+    Parts are cut at quantiles of the id; rows without an id come last, cut by their hash.
     """
-    total = keys.count()
-    parts = min(1000, -(-total // ORDER_ROWS))
-    cuts = keys.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)], 10_000)).first()[0] if parts > 1 else []
-    part = F.when(F.col("id").isNull(), parts + 1).otherwise(
-        parts - F.size(F.filter(F.array(*[F.lit(c) for c in cuts]).cast("array<long>"), lambda c: c <= F.col("id"))))
-    order = [F.col("id").desc_nulls_last(), F.col("hash")]
-    row = F.struct("id", "hash")
-    inside = Window.partitionBy("part").orderBy(*order)
-    ranked = keys.withColumn("part", part).withColumn("next", F.lead(row).over(inside)).withColumn("place", F.row_number().over(inside))
-    heads = ranked.where("place = 1").select("part", row.alias("head"))
+    size = rows.agg(F.sum(F.octet_length("text")), F.count(F.lit(1)), F.count("id")).first()
+    parts = min(MOST_PARTS, 1 + (size[0] or 0) // PART_BYTES)
+    nameless = 1 + parts * (size[1] - size[2]) // max(1, size[1])
+    cuts = rows.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)], 10 * parts + 1000)).first()[0] if parts > 1 else None
+    by_hash = parts + F.floor((F.shiftrightunsigned("hash", 1) / float(2**63)) * nameless).cast("int")
+    if not cuts:
+        return F.when(F.col("id").isNull(), by_hash).otherwise(F.lit(0))
+    # Look among every step-th cut first, then among those up to the next.
+    step, cuts = math.isqrt(len(cuts)) + 1, sorted(cuts)
+    below = F.size(F.filter(F.array(*[F.lit(c) for c in cuts[step - 1 :: step]]), lambda c: c <= F.col("id"))) * step if len(cuts) >= step else F.lit(0)
+    found = F.transform(F.array(below), lambda at: at + F.size(F.filter(F.slice(F.lit(cuts), at + 1, F.lit(step - 1)), lambda c: c <= F.col("id"))))[0]
+    return F.when(F.col("id").isNull(), by_hash).otherwise(parts - 1 - found)
+
+
+def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each distinct document beside the next one by descending ``key``; after the last, the first.
+
+    Returns ``id, copies, text, tree, next_text, next_tree``. Texts are shuffled once, into parts
+    of the order, so that no task sorts all rows. The last document of a part is followed by the
+    first of the next part. Null keys come last, ties go by a hash of the text.
+    """
+    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    parts = rows.withColumn("part", _order_parts(rows)).repartition("part")
+    first = F.struct(F.col("id").isNotNull(), "id", F.bitwise_not("hash"))
+    heads = staged(parts.groupBy("part").agg(F.max_by("text", first).alias("head")), "first_documents")
     around = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head").over(around), F.first("head").over(around)).alias("after"))
-    return ranked.join(heads, "part").withColumn("next", F.coalesce("next", "after")).drop("part", "place", "after")
+    before = heads.select("part", F.coalesce(F.lag("part").over(around), F.max("part").over(Window.partitionBy())).alias("before"))
+    heads = heads.join(before, "part").select(F.col("before").alias("part"), "head")
+    order = Window.partitionBy("part").orderBy(F.col("id").desc_nulls_last(), "hash")
+    ranked = (
+        parts.groupBy("part", "id", "hash").agg(F.count(F.lit(1)).cast("int").alias("copies"), F.first("text").alias("text"))
+        .withColumn("tree", fingerprint(F.col("text")))
+        .withColumns({"next_text": F.lead("text").over(order), "next_tree": F.lead("tree").over(order)})
+    )
+    return ranked.join(heads, "part", "left").select(
+        "id", "copies", "text", "tree", F.coalesce("next_text", "head").alias("next_text"),
+        F.coalesce(F.col("next_tree"), fingerprint(F.col("head"))).alias("next_tree"))
 
 
 def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,27 +175,17 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     empty, a null key comes last, rows of equal key go by a hash of their text, and equal rows
     stand once in the order and share their result.
     """
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # Both parts of a row's name are never null, so that rows stay where they are between joins.
-    rows = rows.select("id", F.coalesce("id", F.lit(0)).alias("known"), F.xxhash64("text", F.col("id").isNull()).alias("hash"), "text")
-    keys = staged(rows.select("id", "hash", F.char_length("text").alias("n")).distinct(), "document_keys")
-    links = staged(next_in_order(keys).select(
-        F.coalesce("next.id", F.lit(0)).alias("known"), F.col("next.hash").alias("hash"),
-        F.coalesce("id", F.lit(0)).alias("for_known"), F.col("hash").alias("for_hash"), F.floor(F.col("n") / 2).cast("int").alias("half")), "next_documents")
-    sent = (
-        rows.select("known", "hash", "text").join(links, ["known", "hash"])
-        .select("for_known", "for_hash", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"), fingerprint(F.col("text")).alias("next_tree"))
-        .groupBy("for_known", "for_hash").agg(F.min("start").alias("start"), F.min("next_tree").alias("next_tree"))
-    )
     n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
     return (
-        rows.join(sent, (F.col("known") == F.col("for_known")) & (F.col("hash") == F.col("for_hash")))
-        .select("id", n.cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("fingerprint"), "next_tree",
-                F.concat(F.substring(F.col("text"), F.lit(1), n - F.floor(n / 2).cast("int")), F.col("start")).alias("edited"))
-        .select("id", "n_chars", "fingerprint", "next_tree", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("edited")).alias("edited_fingerprint"))
-        .select(F.col("id").alias(key), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                likeness(F.col("fingerprint"), F.col("next_tree")).alias("near_next"))
+        with_next(docs, key, text)
+        .select("id", "copies", n.cast("long").alias("n_chars"), "tree", "next_tree",
+                F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half)).alias("edited"))
+        .select("id", "copies", "n_chars", "tree", "next_tree", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("edited")).alias("edited_tree"))
+        .select(F.col("id").alias(key), "n_chars", "edited_sha256", F.col("tree").alias("fingerprint"), F.col("edited_tree").alias("edited_fingerprint"),
+                likeness(F.col("tree"), F.col("edited_tree")).alias("near_edited"), likeness(F.col("tree"), F.col("next_tree")).alias("near_next"),
+                F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .drop("copy")
     )
 
 

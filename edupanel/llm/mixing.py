@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edupanel.llm.common import read_table, staged, word_count
+from edupanel.llm.common import hashable, read_table, staged, word_count
 
 GROUP_ROWS = 8192
 FAN_IN = 1024
@@ -126,7 +126,7 @@ def mix_sources(docs: DataFrame, source: str = "source", size: str = "size", wei
         *kept,
         F.col(source).alias("_source"),
         F.coalesce(F.col(size), F.lit(0)).cast("double").alias("_size"),
-        F.xxhash64(F.lit(seed), *[F.col(c) for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]).alias("_row"),
+        F.xxhash64(F.lit(seed), *hashable(docs)).alias("_row"),
     )
     sized = staged(sized, "sized")
     targets = staged(
@@ -169,6 +169,6 @@ def mixed_word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def repeat_to_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
     """The documents themselves, each repeated as often as the mix takes it."""
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    mixed = mix_sources(sized, size="_words", weights=weights, max_copies=max_copies)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    sized = docs.select("source", word_count(F.col("text")).alias("size"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    mixed = mix_sources(sized, weights=weights, max_copies=max_copies)
+    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupanel.llm.byte_arrays import mix64
-from edupanel.llm.common import read_table, staged
+from edupanel.llm.common import packed, read_table, staged, unpacked
 
 WORDS = 5
 SKETCH_BITS, SKETCH_BLOCKS = 22, 64
@@ -77,6 +77,17 @@ def _name(tokens: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(tokens.tobytes())).view(np.int64)) if len(tokens) else 0
 
 
+def _shortened(tokens: np.ndarray) -> bytes:
+    """The first 48 bits of each token: in one set of a million tokens, two are mistaken for one once in 500 sets."""
+    return tokens.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _tokens(shortened: pa.Buffer) -> np.ndarray:
+    wide = np.zeros((len(shortened) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(shortened, np.uint8).reshape(-1, 6)
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
 def _slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
@@ -140,7 +151,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for one, two in zip(batch["tokens_a"], batch["tokens_b"]):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint32) for x in (one, two))
+                one, two = (_tokens(x.as_buffer()) for x in (one, two))
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 keep.append(100 * both >= 75 * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -204,15 +215,16 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [tokens for tokens in _sets(batch["text"]) if len(tokens)]
-            short = [np.unique((tokens >> np.uint64(32)).astype(np.uint32)).tobytes() for tokens in found]
-            yield pa.RecordBatch.from_arrays([pa.array(map(_name, found), pa.int64()), pa.array(short, pa.binary())], ["set", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(_name, found), pa.int64()), pa.array(map(_shortened, found), pa.binary())], ["set", "tokens"])
 
     one_list = Window.partitionBy("signature")
     lists = texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")
     lists = lists.withColumn("first", F.min("set").over(one_list)).withColumn("last", F.max("set").over(one_list))
     lists = staged(lists.where("first != last").select("signature", "set", "n", "missed").distinct(), "signature_lists")
-    # One document of each listed set gives the set's tokens.
+    # One document of each listed set gives the set's tokens. Their ids are stored, so that Spark
+    # knows their size and need not shuffle the texts while it is small.
     chosen = named.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("id").alias("chosen")).select("chosen").distinct()
+    chosen = staged(chosen, "chosen")
     texts = texts.join(chosen, texts["id"].eqNullSafe(chosen["chosen"]), "left_semi").select("text")
     sets = staged(texts.mapInArrow(whole_sets, "set long, tokens binary").dropDuplicates(["set"]), "sets")
 
@@ -285,13 +297,14 @@ def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
     return near_copy_groups(read_table(spark, base, "documents"))
 
 
-def one_of_each_group(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each group of near copies, and every row that has none.
 
     The row with the smallest key stays; null keys come last. Rows are told apart by a stored
     number, so of rows with the same key, or with none, only near copies go.
     """
-    name = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
-    rows = staged(docs.withColumn("_row", name), "numbered_rows")
-    kept = near_copy_groups(rows, "_row").where(F.col("_row").eqNullSafe(F.col("component_id"))).select("_row")
-    return rows.join(kept, rows["_row"].eqNullSafe(kept["_row"]), "left_semi").select(docs.columns)
+    named = packed(docs, text).withColumn("row", F.struct(F.col(f"rest.{key}").isNull().alias("last"), F.col(f"rest.{key}").alias("key"), F.monotonically_increasing_id().alias("number")))
+    rows = staged(named, "numbered_rows")
+    # Mostly few rows go. What goes is stored, so that Spark knows its size and need not shuffle the texts while it is small.
+    gone = staged(near_copy_groups(rows, "row").where(F.col("row.number") != F.col("component_id.number")).select("row.number"), "copies")
+    return unpacked(rows.join(gone, F.col("row.number") == gone["number"], "left_anti"), docs.columns, text)

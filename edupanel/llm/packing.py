@@ -55,7 +55,7 @@ def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
     return bins
 
 
-def _packer(capacities: Sequence[int], overhead: float):
+def _packer(capacities: Sequence[int], overhead: float, groups: int):
     def place(table: pa.Table) -> pa.Table:
         table = table.sort_by([("_row", "ascending"), ("piece", "ascending")])
         length = table["length"].to_numpy()
@@ -65,7 +65,8 @@ def _packer(capacities: Sequence[int], overhead: float):
             number[members], capacity[members] = k, size
             offset[members] = np.cumsum(length[members]) - length[members]
         group = table["_group"].to_numpy()
-        for name, values in (("bin_id", group * GROUP_PIECES * 4 + number), ("capacity", capacity), ("bin_offset", offset)):
+        # Groups take turns: group 2 of 7 has the sequences 2, 9, 16 and so on, however many it needs.
+        for name, values in (("bin_id", number * groups + group), ("capacity", capacity), ("bin_offset", offset)):
             table = table.append_column(name, pa.array(values))
         return table.drop_columns(["_group", "_row"])
 
@@ -86,20 +87,20 @@ def pack_sequences(docs: DataFrame, key: str = "doc_id", length: str = "length",
     """
     top = max(capacities)
     n = F.coalesce(F.col(length), F.lit(0)).cast("long")
-    slim = docs.select(F.col(key), n.alias("_n"), F.xxhash64(*[F.col(c) for c, t in docs.dtypes if not t.startswith(("map", "variant"))]).alias("_row"))
+    slim = docs.select(F.col(key), n.alias("_n"), F.monotonically_increasing_id().alias("_row"))
     slim = staged(slim, "lengths")
     pieces = F.greatest(F.lit(1), F.ceil(F.col("_n") / top))
-    total = slim.agg(F.sum(pieces)).first()[0] or 1
+    groups = -(-(slim.agg(F.sum(pieces)).first()[0] or 1) // GROUP_PIECES)
     cut = (
         slim.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
         .select(
             key, "piece", (F.col("piece") * top).alias("start"),
             F.least(F.lit(top).cast("long"), F.col("_n") - F.col("piece") * top).alias("length"), "_row",
-            F.pmod(F.xxhash64("_row", "piece"), F.lit(-(-total // GROUP_PIECES))).alias("_group"),
+            F.pmod(F.xxhash64("_row", "piece"), F.lit(groups)).alias("_group"),
         )
     )
     out = cut.drop("_group", "_row").schema.add("bin_id", "long").add("capacity", "long").add("bin_offset", "long")
-    placed = cut.where("length > 0").groupBy("_group").applyInArrow(_packer(capacities, overhead), out)
+    placed = cut.where("length > 0").groupBy("_group").applyInArrow(_packer(capacities, overhead, groups), out)
     nowhere = [F.lit(None).cast("long").alias(c) for c in ("bin_id", "capacity", "bin_offset")]
     return placed.unionByName(cut.where("length <= 0").select(key, "piece", "start", "length", *nowhere))
 
