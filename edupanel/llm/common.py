@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries now.
+
+    It does so when its driver's garbage collector finds that nobody can read them any more, which
+    can take half an hour. A job with several large shuffles calls this after each.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def release_staged(spark: SparkSession) -> None:
     """Delete all tables that :func:`staged` has written in this process.
 
@@ -36,6 +48,7 @@ def release_staged(spark: SparkSession) -> None:
     """
     while _staged:
         remove_own(spark, _staged.pop())
+    release_shuffles(spark)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from edupanel.llm.common import read_table, staged
 
 #: Bytes of text in one part of the id order, about, and parts at most.
-PART_BYTES, MOST_PARTS = 64 << 20, 100_000
+PART_BYTES, MOST_PARTS = 16 << 20, 100_000
 #: Clauses of more characters are cut after about one of CUT_WORDS words.
 LONG_CLAUSE, CUT_WORDS = 64, 8
 #: Pieces that are still longer, as without spaces, are cut after about one of CUT_CHARS characters.

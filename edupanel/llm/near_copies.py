@@ -23,14 +23,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupanel.llm.byte_arrays import mix64
-from edupanel.llm.common import packed, read_table, staged, unpacked
+from edupanel.llm.common import packed, read_table, release_shuffles, staged, unpacked
 
 WORDS = 5
 SKETCH_BITS, SKETCH_BLOCKS = 22, 64
+#: Size of the filter of listed sets: 2 MB, and at most 16 million numbers that Spark's driver receives for it.
+FILTER_BITS = 24
 #: Tokens that the sketch counts so many times more often than the average slot are frequent.
 FREQUENT = 8
 #: Sets up to this size index every prefix token alone: they may have no pair of neighbours.
@@ -88,6 +90,10 @@ def _tokens(shortened: pa.Buffer) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
+def _filter_slot(name: Column) -> Column:
+    return F.shiftrightunsigned(name, 64 - FILTER_BITS).cast("int")
+
+
 def _slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
@@ -212,21 +218,31 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                      pa.array(np.repeat(np.array(sizes, np.int32), many)), pa.array(np.concatenate(missed).astype(np.int32))],
                     ["signature", "set", "n", "missed"])
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [tokens for tokens in _sets(batch["text"]) if len(tokens)]
-            yield pa.RecordBatch.from_arrays([pa.array(map(_name, found), pa.int64()), pa.array(map(_shortened, found), pa.binary())], ["set", "tokens"])
-
     one_list = Window.partitionBy("signature")
     lists = texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")
     lists = lists.withColumn("first", F.min("set").over(one_list)).withColumn("last", F.max("set").over(one_list))
     lists = staged(lists.where("first != last").select("signature", "set", "n", "missed").distinct(), "signature_lists")
-    # One document of each listed set gives the set's tokens. Their ids are stored, so that Spark
-    # knows their size and need not shuffle the texts while it is small.
-    chosen = named.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("id").alias("chosen")).select("chosen").distinct()
-    chosen = staged(chosen, "chosen")
-    texts = texts.join(chosen, texts["id"].eqNullSafe(chosen["chosen"]), "left_semi").select("text")
+    release_shuffles(docs.sparkSession)
+    # A filter of fixed size tells tasks which sets are listed, so no text has to meet a list. Sets
+    # that pass by chance only cost space.
+    slots = lists.select(_filter_slot(F.col("set")).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
+    listed = np.zeros(2**FILTER_BITS, bool)
+    listed[slots] = True
+    listed = context.broadcast(np.packbits(listed))
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, seen = np.unpackbits(listed.value).view(bool), set()
+        for batch in batches:
+            found = {}
+            for tokens in _sets(batch["text"]):
+                name = _name(tokens)
+                if len(tokens) and name not in seen and wanted[(name % 2**64) >> (64 - FILTER_BITS)]:
+                    seen.add(name)
+                    found[name] = _shortened(tokens)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["set", "tokens"])
+
     sets = staged(texts.mapInArrow(whole_sets, "set long, tokens binary").dropDuplicates(["set"]), "sets")
+    release_shuffles(docs.sparkSession)
 
     links, tested, labels = None, None, None
     for turn in range(ROUNDS):
