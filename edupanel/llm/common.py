@@ -36,6 +36,8 @@ def release_shuffles(spark: SparkSession) -> None:
     It does so when its driver's garbage collector finds that nobody can read them any more, which
     can take half an hour. A job with several large shuffles calls this after each.
     """
+    # The plan of the last query stays in use until there is another.
+    spark.range(1).collect()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
