@@ -20,7 +20,6 @@ from edupanel.plans import providers as P
 from edupanel.plans import quality as Q
 from edupanel.plans import runs as R
 from edupanel.plans import imputation as IM
-from edupanel.plans import calibration as C
 from edupanel.operators.mice import trace_frame
 from edupanel.operators.merge import read_partitions
 from edupanel.sources.csv import read_csv, read_written_csv, write_csv

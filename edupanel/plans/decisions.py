@@ -173,14 +173,6 @@ def decision_counts(decisions: DataFrame, register: DataFrame, rules: KeywordRul
     return joined.select(*keys, *[(F.col(c) * F.col("copies")).alias(c) for c in COUNT_COLUMNS])
 
 
-def decision_counts_from_records(records: DataFrame, register: DataFrame) -> DataFrame:
-    """Counts of already-selected countable records (used by incremental jobs)."""
-    keys = ["prv", "ref_year", "DecisionType"]
-    partial = count_flags(records, keys, count_expressions())
-    joined = _with_copies(partial, register)
-    return joined.select(*keys, *[(F.col(c) * F.col("copies")).alias(c) for c in COUNT_COLUMNS])
-
-
 def negative_keys(decisions: DataFrame, rules: KeywordRules = DEFAULT_RULES) -> DataFrame:
     """Distinct non-null (prv, year text, dec_negative); register repeats cannot add keys."""
     rec = kept_records(decisions, rules)
