@@ -4,7 +4,8 @@ A page is cut into blocks of text, and markup says whether a block lies in an ar
 marked furniture (menus, forms, adverts and the like) or in neither. Sites also put furniture in
 plain elements, inside articles too, which only repetition gives away: in the sorted suffixes of
 all pages of a host, those that begin with the same run stand together, and a run that stands on
-more than a set share of the pages is furniture.
+more than a set share of the pages is furniture. Marked furniture is not compared: a site may list
+its headlines in a menu, and the articles still keep them.
 
 The pages of a large host are dealt out in parts. A run on more than that share of all pages is
 on more than that share of at least one part's, so the parts name candidates, which are then
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,13 +108,17 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
-def _runs(text: bytes) -> np.ndarray:
-    """A hash of the ``LONG_RUN`` bytes at each start of a text."""
-    return rolling_hash(np.frombuffer(text, np.uint8), LONG_RUN) if len(text) >= LONG_RUN else np.zeros(0, np.uint64)
+def wanted_text(page: str) -> tuple[bool, str]:
+    """Whether a page has an article, and the blocks of that, or else all unmarked ones, one a line."""
+    blocks = page_blocks(page)
+    article = any(zone == "article" for zone, _ in blocks)
+    return article, "\n".join(text for zone, text in blocks if zone == ("article" if article else "open"))
 
 
-def _joined(page: list[dict]) -> bytes:
-    return "\n".join(block["text"] for block in page).encode()
+def _runs(text: str) -> np.ndarray:
+    """A hash of the ``LONG_RUN`` bytes at each start of a text."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return rolling_hash(data, LONG_RUN) if len(data) >= LONG_RUN else np.zeros(0, np.uint64)
 
 
 def needed(pages: int) -> int:
@@ -120,43 +126,53 @@ def needed(pages: int) -> int:
     return max(2, min(pages, FEW_PAGES), int(SHARE * pages) + 1)
 
 
-def repeated_runs(texts: set[bytes], least: int) -> np.ndarray:
+def repeated_runs(texts: set[str], least: int) -> np.ndarray:
     """Sorted hashes of the runs that at least ``least`` of the texts hold.
 
     Suffixes are sorted by their first ``LONG_RUN`` bytes. A longer run needs no deeper order: it
-    is the union of the runs of this length inside it, which stand on as many pages.
+    is the union of the runs of this length inside it, which stand on as many pages. Suffixes
+    whose bucket of a small table is met by too few texts are left out of the sort.
     """
-    order = np.sort(np.concatenate([np.zeros(0, np.uint64), *[np.unique(_runs(text)) for text in texts]]))
+    bits = min(22, max(10, (4 * sum(map(len, texts))).bit_length()))
+    bucket = np.uint64((1 << bits) - 1)
+    met = np.zeros(1 << bits, np.int32)
+    for text in texts:
+        # A bucket named more than once in this index still grows by one only.
+        met[_runs(text) & bucket] += 1
+    held = [np.zeros(0, np.uint64)]
+    if met.max() >= least:
+        for text in texts:
+            runs = _runs(text)
+            held.append(np.unique(runs[met[runs & bucket] >= least]))
+    order = np.sort(np.concatenate(held))
     return np.unique(order[: len(order) - least + 1][order[least - 1 :] == order[: len(order) - least + 1]]) if len(order) >= least else order[:0]
 
 
-def without_furniture(page: list[dict], furniture: np.ndarray) -> str:
-    """The text of a page's blocks (``zone, text``), given the runs that are its host's furniture.
+def without_furniture(article: bool, text: str, furniture: np.ndarray) -> str:
+    """A page's text, given the sorted runs that are its host's furniture.
 
-    If the page has an article, its blocks stay whole unless furniture fills more than half of
-    one. Otherwise all unmarked blocks stay, without the words that lie in furniture.
+    Blocks of an article stay whole unless furniture fills more than half of one. Other blocks
+    lose the words that lie in furniture.
     """
-    wanted = "article" if any(block["zone"] == "article" for block in page) else "open"
-    text = _joined(page)
-    change = np.zeros(len(text) + 1, np.int64)
-    if len(furniture):
-        runs = _runs(text)
-        starts = np.flatnonzero(furniture[np.minimum(np.searchsorted(furniture, runs), len(furniture) - 1)] == runs)
-        change[starts] += 1
-        change[starts + LONG_RUN] -= 1
+    runs = _runs(text) if len(furniture) else furniture
+    starts = np.flatnonzero(furniture[np.minimum(np.searchsorted(furniture, runs), len(furniture) - 1)] == runs) if len(runs) else runs
+    if not len(starts):
+        return text
+    data = np.frombuffer(text.encode(), np.uint8)
+    change = np.zeros(len(data) + 1, np.int64)
+    change[starts] += 1
+    change[starts + LONG_RUN] -= 1
     covered = np.cumsum(change)[:-1] > 0
-    data, kept, at = np.frombuffer(text, np.uint8), [], 0
-    for block in page:
-        size = len(block["text"].encode())
+    kept, at = [], 0
+    for block in text.split("\n"):
+        size = len(block.encode())
         part, cover = data[at : at + size], covered[at : at + size]
         at += size + 1
-        if block["zone"] != wanted:
-            continue
         if not cover.any():
-            kept.append(block["text"])
-        elif wanted == "article":
+            kept.append(block)
+        elif article:
             if 2 * cover.sum() <= size:
-                kept.append(block["text"])
+                kept.append(block)
         else:
             # Only whole words go: a run may begin or end inside one.
             space = part == 32
@@ -166,46 +182,41 @@ def without_furniture(page: list[dict], furniture: np.ndarray) -> str:
     return "\n".join(line for line in kept if line)
 
 
-def _texts(table: pa.Table, furniture: np.ndarray) -> pa.Table:
-    found = [without_furniture(page, furniture) for page in table["blocks"].to_pylist()]
-    return table.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        article, texts = zip(*[wanted_text(page or "") for page in batch["html"].to_pylist()]) if len(batch) else ((), ())
+        yield pa.RecordBatch.from_arrays([*[batch[c] for c in ("page_id", "url", "host")], pa.array(article, pa.bool_()), pa.array(texts, pa.string())],
+                                         ["page_id", "url", "host", "article", "text"])
 
 
-def _whole_host(table: pa.Table) -> pa.Table:
-    texts = {_joined(page) for page in table["blocks"].to_pylist()}
-    return _texts(table, repeated_runs(texts, needed(len(texts))))
+def _candidates(pages: pa.Table) -> pa.Table:
+    """Runs that may be furniture, judged by one part of a host's pages; part 0 is a whole host."""
+    texts = set(pages["text"].to_pylist())
+    runs = repeated_runs(texts, int(SHARE * len(texts)) + 1 if pages["part"][0].as_py() else needed(len(texts)))
+    return pa.table({"host": pa.repeat(pages["host"][0], len(runs)), "run": pa.array(runs.view(np.int64))})
 
 
-def _candidates(table: pa.Table) -> pa.Table:
-    texts = {_joined(page) for page in table["blocks"].to_pylist()}
-    runs = repeated_runs(texts, int(SHARE * len(texts)) + 1)
-    return pa.table({"host": pa.repeat(table["host"][0], len(runs)), "run": pa.array(runs.view(np.int64))})
+def _sorted_runs(table: pa.Table) -> np.ndarray:
+    return np.sort(table["run"].to_numpy().view(np.uint64))
 
 
 def _count(pages: pa.Table, candidates: pa.Table) -> pa.Table:
-    """On how many of a part's pages each candidate stands; a null run counts the pages."""
-    if not len(pages):
-        return pa.table({"host": pa.array([], pa.string()), "run": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    texts = {_joined(page) for page in pages["blocks"].to_pylist()}
-    runs = np.sort(candidates["run"].to_numpy().view(np.uint64))
-    n = np.zeros(len(runs), np.int64)
-    for text in texts if len(runs) else ():
+    """On how many of a part's pages each candidate stands, and how many pages there are."""
+    runs = _sorted_runs(candidates) if len(pages) else np.zeros(0, np.uint64)
+    n, texts = np.zeros(len(runs), np.int64), set(pages["text"].to_pylist()) if len(runs) else ()
+    for text in texts:
         found = _runs(text)
         at = np.minimum(np.searchsorted(runs, found), len(runs) - 1)
         n[np.unique(at[runs[at] == found])] += 1
-    return pa.table({"host": pa.repeat(pages["host"][0], len(runs) + 1), "run": pa.array([None, *runs.view(np.int64).tolist()], pa.int64()),
-                     "n": pa.array([len(texts), *n.tolist()], pa.int64())})
+    host = pa.repeat(pages["host"][0], len(runs)) if len(runs) else pa.array([], pa.string())
+    return pa.table({"host": host, "run": pa.array(runs.view(np.int64)), "n": pa.array(n), "pages": pa.array(np.full(len(runs), len(texts)))})
 
 
-def _part_of_host(pages: pa.Table, furniture: pa.Table) -> pa.Table:
-    return _texts(pages, np.sort(furniture["run"].to_numpy().view(np.uint64)))
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("zone", pa.string()), ("text", pa.string())]))
-    for batch in batches:
-        blocks = [[{"zone": zone, "text": text} for zone, text in page_blocks(page or "")] for page in batch["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([*[batch[c] for c in ("page_id", "url", "host", "part")], pa.array(blocks, kind)], ["page_id", "url", "host", "part", "blocks"])
+def _texts(pages: pa.Table, furniture: pa.Table) -> pa.Table:
+    # Two pages can't tell an article's copy from furniture.
+    runs = {False: _sorted_runs(furniture), True: _sorted_runs(furniture.filter(pc.greater_equal(furniture["n"], FEW_PAGES)))}
+    found = [without_furniture(article, text, runs[article]) for article, text in zip(pages["article"].to_pylist(), pages["text"].to_pylist())]
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
 
 
 def main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -214,33 +225,26 @@ def main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     Blocks are joined by a line break; ``without_furniture`` tells which stay. Null and empty
     pages have an empty text; pages without a URL count as one host; pages of equal text count once.
     """
-    kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
+    kinds = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url {pages.schema['url'].dataType.simpleString()}"
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    pages = pages.select("page_id", "url", host.alias("host"), "html")
     parts = F.ceil(F.sum(F.octet_length("html")) / part_bytes).cast("int")
     large = staged(pages.groupBy("host").agg(parts.alias("parts")).where("parts > 1"), "large_hosts")
-
-    def parsed(rows: DataFrame) -> DataFrame:
-        return rows.select("page_id", "url", "host", "part", "html").mapInArrow(
-            _parse, f"page_id {kinds['page_id']}, url {kinds['url']}, host string, part int, blocks array<struct<zone: string, text: string>>")
-
-    result = f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
-    small = parsed(pages.join(large, "host", "left_anti").withColumn("part", F.lit(0))).groupBy("host").applyInArrow(_whole_host, result)
     # Pages of equal text are in one part, so that they count once.
-    part = F.pmod(F.xxhash64(F.array_join("blocks.text", "\n")), "part").cast("int")
-    dealt = staged(parsed(pages.join(large, "host").withColumnRenamed("parts", "part")).withColumn("part", part), "large_host_pages")
-
-    def in_each_part(pages: DataFrame, runs: DataFrame):
-        every = large.select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        return pages.groupBy("host", "part").cogroup(runs.join(every, "host").select("host", "part", "run").groupBy("host", "part"))
-
-    candidates = staged(dealt.groupBy("host", "part").applyInArrow(_candidates, "host string, run long").distinct(), "candidate_runs")
-    open_hosts = dealt.join(candidates.select("host").distinct(), "host", "left_semi")
-    counts = staged(in_each_part(open_hosts, candidates).applyInArrow(_count, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("n")), "run_counts")
-    total = counts.where("run is null").select("host", F.greatest(F.lit(2), F.least("n", F.lit(FEW_PAGES)), F.floor(SHARE * F.col("n")) + 1).alias("needed"))
-    furniture = staged(counts.where("run is not null").join(total, "host").where("n >= needed").select("host", "run"), "furniture_runs")
-    texts = small.unionByName(in_each_part(dealt, furniture).applyInArrow(_part_of_host, result))
-    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+    part = F.coalesce(F.pmod(F.xxhash64("text"), "parts").cast("int") + 1, F.lit(0))
+    texts = pages.mapInArrow(_parse, f"{kinds}, host string, article boolean, text string").join(large, "host", "left")
+    # All three steps below group these rows alike, so Spark shuffles the texts once.
+    dealt = texts.select("page_id", "url", "host", "article", "text", part.alias("part")).groupBy("host", "part")
+
+    def with_pages(runs: DataFrame):
+        every = F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), "parts"))
+        return dealt.cogroup(runs.join(large, "host", "left").withColumn("part", F.explode(every)).drop("parts").groupBy("host", "part"))
+
+    candidates = dealt.applyInArrow(_candidates, "host string, run long").distinct()
+    counts = with_pages(candidates).applyInArrow(_count, "host string, run long, n long, pages long")
+    least = F.greatest(F.lit(2), F.least("pages", F.lit(FEW_PAGES)), F.floor(SHARE * F.col("pages")) + 1)
+    furniture = counts.groupBy("host", "run").agg(F.sum("n").alias("n"), F.sum("pages").alias("pages")).where(F.col("n") >= least).drop("pages")
+    return with_pages(furniture).applyInArrow(_texts, f"{kinds}, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

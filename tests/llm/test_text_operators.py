@@ -224,6 +224,16 @@ def test_furniture_is_what_most_pages_of_a_host_hold(spark):
         assert {r.page_id: r.text for r in main_text.main_text(pages, part_bytes).collect()} == expected
 
 
+def test_headlines_in_a_menu_stay_in_their_articles(spark):
+    titles = ["Council votes on its new budget", "Rain floods the northern valley", "Old theatre opens its doors again", "Harbour ferry returns in spring"]
+    menu = "<nav>" + "".join(f"<li>{title}</li>" for title in titles) + "</nav>"
+    rows = [(i, f"http://news/{i}", f"{menu}<article><h1>{title}</h1><p>{str(i) * 30}</p></article>") for i, title in enumerate(titles)]
+    # Two pages with one article, whose menus differ.
+    rows += [(10 + i, f"http://two/{i}", f"<nav>{i}</nav><article><p>{titles[0]}</p><p>{i}</p></article>") for i in range(2)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{title}\n{str(i) * 30}" for i, title in enumerate(titles)} | {10 + i: f"{titles[0]}\n{i}" for i in range(2)}
+
+
 def test_token_shards_round_trip(docs, tmp_path):
     ranks = {bytes([i]): i for i in range(256)}
     shards = token_shards.token_shards(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), ranks, stride=64, shard_sequences=10).cache()
