@@ -1,9 +1,10 @@
 """Remove lines that many documents share, with counts kept in levelled sorted runs.
 
 A run is a stored table of line hashes, sorted by hash, with the number of documents that hold
-each. Every batch of documents adds one run. When a level has ``fan_in`` runs, they are merged
-into one run of the next level, so that a line's count is found in few runs and every hash is
-rewritten only once per level.
+each. Every batch of documents is counted, loses the lines that earlier batches have settled by an
+anti-join with their runs, and adds the rest as a run of its own. When a level has ``fan_in`` runs,
+they are merged into one run of the next level, so that a line's count is found in few runs and
+every hash is rewritten only once per level.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from edupanel.llm.common import SPACES, ascii_lower, packed, read_table, staged, unpacked
 
 MIN_DOCUMENTS = 10
+#: A table is counted in so many batches, which bounds what one shuffle holds.
+BATCHES = 4
 
 
 def line_keys(text: Column) -> Column:
@@ -36,24 +39,42 @@ def document_lines(docs: DataFrame, text: str = "text", min_chars: int = 1) -> D
 
 
 class LineRuns:
-    """Line counts over all batches seen so far."""
+    """Line counts over all batches seen so far.
 
-    def __init__(self, fan_in: int = 4):
-        self.fan_in = fan_in
+    With ``enough``, a line is settled once so many documents hold it: later batches no longer
+    count it, and merging drops it from the other runs.
+    """
+
+    def __init__(self, fan_in: int = 4, enough: int | None = None):
+        self.fan_in, self.enough = fan_in, enough
         self.levels: list[list[DataFrame]] = []
+        self.settled: list[list[DataFrame]] = []
 
     def add(self, lines: DataFrame) -> None:
         """Store one batch (column ``line``, once per document) as a run, then compact full levels."""
-        self._store(0, lines.groupBy("line.a", "line.b").agg(F.count(F.lit(1)).alias("n")))
-
-    def _store(self, level: int, counts: DataFrame) -> None:
-        run = staged(counts.sortWithinPartitions("a", "b"), f"lines{level}")
-        while len(self.levels) <= level:
-            self.levels.append([])
-        self.levels[level].append(run)
-        if len(self.levels[level]) == self.fan_in:
-            full, self.levels[level] = self.levels[level], []
-            self._store(level + 1, self._merged(full))
+        counts = self._open(lines.groupBy("line.a", "line.b").agg(F.count(F.lit(1)).alias("n")))
+        run = staged(counts.sortWithinPartitions("a", "b"), "lines0")
+        if self.enough is not None:
+            # Only lines of this batch can have become frequent with it.
+            earlier = [old.join(run, ["a", "b"], "left_semi") for old in sum(self.levels, [])]
+            self._store(self.settled, 0, self._merged([run, *earlier]).where(F.col("n") >= self.enough))
+        self._keep(self.levels, 0, run)
+
+    def _open(self, counts: DataFrame) -> DataFrame:
+        """``counts`` without settled lines."""
+        return reduce(lambda left, run: left.join(run, ["a", "b"], "left_anti"), sum(self.settled, []), counts)
+
+    def _store(self, levels: list[list[DataFrame]], level: int, counts: DataFrame) -> None:
+        self._keep(levels, level, staged(counts.sortWithinPartitions("a", "b"), f"lines{level}"))
+
+    def _keep(self, levels: list[list[DataFrame]], level: int, run: DataFrame) -> None:
+        while len(levels) <= level:
+            levels.append([])
+        levels[level].append(run)
+        if len(levels[level]) == self.fan_in:
+            full, levels[level] = levels[level], []
+            merged = self._merged(full)
+            self._store(levels, level + 1, merged if levels is self.settled else self._open(merged))
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
@@ -62,9 +83,12 @@ class LineRuns:
         return reduce(DataFrame.unionAll, runs).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
     def frequent(self, min_documents: int) -> DataFrame:
-        """Hashes of the lines that at least ``min_documents`` documents hold."""
-        runs = [run for level in self.levels for run in level]
-        return self._merged(runs).where(F.col("n") >= min_documents).select("a", "b")
+        """Hashes of the lines that at least ``min_documents`` documents hold (up to ``enough``, if that is set)."""
+        if self.enough is not None and min_documents > self.enough:
+            raise ValueError(f"lines are counted up to {self.enough} documents only")
+        settled = sum(self.settled, [])
+        runs = [] if min_documents == self.enough else [self._open(self._merged(sum(self.levels, []))).where(F.col("n") >= min_documents)]
+        return reduce(DataFrame.unionAll, [*runs, *settled]).select("a", "b")
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -85,11 +109,12 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int =
     Adds ``n_lines`` (before) and ``n_dropped``; columns of these names are replaced, all others
     are kept. A null text counts as one empty line and comes back as null; keys shorter than
     ``min_chars`` always stay. Repeated rows count as documents of their own. Pass ``runs`` of
-    earlier batches to count their documents too; this batch is added to them.
+    earlier tables to count their documents too; this table is added to them.
     """
-    runs = runs or LineRuns()
+    runs = runs or LineRuns(fan_in=2, enough=min_documents)
     docs = docs.drop("n_lines", "n_dropped")
-    runs.add(document_lines(docs, text, min_chars))
+    for batch in range(BATCHES):
+        runs.add(document_lines(docs.where(F.pmod(F.xxhash64(text), F.lit(BATCHES)) == batch), text, min_chars))
     shared = staged(runs.frequent(min_documents), "shared_lines")
     # Equal texts lose the same lines, so what goes is found once for each text.
     name = [F.xxhash64(text).alias("a"), F.hash(text).alias("b")]
