@@ -1,6 +1,7 @@
 """Token IDs in training order, as binary shards of fixed-stride sequences.
 
-Every document is tokenised and cut into sequences. Sequences are numbered through, and a keyed
+Documents are tokenised in the order of their keys and cut into sequences. Sequences are numbered
+through, so that the order does not depend on how the table is stored, and a keyed
 Feistel network turns the numbers into a random-looking order without storing or sorting one:
 it permutes the next power of four, and numbers that fall outside are sent through again until
 they fall inside (cycle-walking). A shard is a fixed range of slots, and each sequence takes
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupanel.llm.byte_arrays import mix64
-from edupanel.llm.common import read_table, staged
+from edupanel.llm.common import read_table, release_shuffles, staged
 
 #: How a text is split before its parts are encoded by the vocabulary's ranks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,7 +80,7 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def tokenised(docs: DataFrame, ranks: dict[bytes, int], key: str, text: str, stride: int) -> DataFrame:
-    """Sequences of up to ``stride`` tokens, numbered ``place`` within the ``part`` that made them."""
+    """Sequences of up to ``stride`` tokens, numbered ``place`` within the ``part`` that made them; parts follow each other by key."""
     width = np.uint16 if max(ranks.values()) < 2**16 else np.uint32
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     size = stride * np.dtype(width).itemsize
@@ -102,7 +103,10 @@ def tokenised(docs: DataFrame, ranks: dict[bytes, int], key: str, text: str, str
             place += len(rows)
 
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return source.mapInArrow(cut, "id long, piece int, tokens binary, part int, place long")
+    # Rows that are alike up to the last column can change places; it only spreads them.
+    order = ["id", "hash", "row"]
+    source = source.select("*", F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    return source.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text").mapInArrow(cut, "id long, piece int, tokens binary, part int, place long")
 
 
 def token_shards(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", stride: int = STRIDE,
@@ -116,16 +120,15 @@ def token_shards(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
     have no tokens and no sequence. Repeated rows and null keys are sequences like any other.
     """
     sequences = staged(tokenised(docs, ranks, key, text, stride), "sequences")
+    release_shuffles(docs.sparkSession)
     counts = staged(sequences.groupBy("part").count(), "sequence_counts")
     n = counts.agg(F.sum("count")).first()[0] or 0
     firsts = counts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("first"))
     width = 2 if max(ranks.values()) < 2**16 else 4
 
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = permuted(batch["index"].to_numpy(), n, seed)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(slots), pa.array(slots // shard_sequences)],
-                                             ["id", "piece", "tokens", "slot", "shard"])
+    @F.arrow_udf("long")
+    def slot(index: pa.Array) -> pa.Array:
+        return pa.array(permuted(index.to_numpy(), n, seed))
 
     def assemble(table: pa.Table) -> pa.Table:
         table = table.sort_by("slot")
@@ -140,8 +143,8 @@ def token_shards(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
         })
 
     return (
-        sequences.join(firsts, "part").select("id", "piece", "tokens", (F.col("first") + F.col("place")).alias("index"))
-        .mapInArrow(order, "id long, piece int, tokens binary, slot long, shard long")
+        sequences.join(firsts, "part").select("id", "piece", "tokens", slot(F.col("first") + F.col("place")).alias("slot"))
+        .withColumn("shard", F.floor(F.col("slot") / shard_sequences)).repartitionByRange("shard")
         .groupBy("shard").applyInArrow(assemble, "shard long, first_slot long, n_sequences int, doc_ids array<long>, "
                                        "pieces array<int>, lengths array<int>, tokens binary, sha256 string")
     )

@@ -65,6 +65,34 @@ def test_line_runs_count_over_batches(spark):
     assert runs.frequent(5).count() == 2
 
 
+def test_line_runs_settle_frequent_lines(spark):
+    pick, runs, held = random.Random(12), lines.LineRuns(fan_in=2, enough=6), Counter()
+    for _ in range(5):
+        batch = [pick.choices("abcdefghijklmnopqrstuvwxyz", weights=range(1, 27), k=5) for _ in range(6)]
+        held.update(line for text in batch for line in set(text))
+        runs.add(lines.document_lines(spark.createDataFrame([("\n".join(text),) for text in batch], "text string")))
+        assert runs.frequent(6).count() == sum(n >= 6 for n in held.values())
+        assert runs.frequent(3).count() == sum(n >= 3 for n in held.values())
+    with pytest.raises(ValueError):
+        runs.frequent(7)
+
+
+def test_kept_lines_equal_brute_force(spark):
+    pick = random.Random(13)
+    texts = ["\n".join(pick.choice(["  Line %d\t", "line %d", "LINE %d"]) % min(pick.randint(0, 60), pick.randint(0, 60)) for _ in range(pick.randint(1, 12))) for _ in range(150)]
+    texts += [None, "", "\n\n", texts[0], texts[0]]
+    keys = [[line.strip(" \t\n\x0b\x0c\r").lower() for line in (text or "").split("\n")] for text in texts]
+    held = Counter(key for row in keys for key in set(row) if key)
+    expected = []
+    for i, (text, row) in enumerate(zip(texts, keys)):
+        kept = [line for line, key in zip((text or "").split("\n"), row) if held[key] < 10]
+        expected.append((i, len(row), len(row) - len(kept), "\n".join(kept)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lines.drop_shared_lines(table).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_lines, r.n_dropped, r.text or "") for r in found] == expected
+    assert 0 < sum(r.n_dropped for r in found) < sum(r.n_lines for r in found)
+
+
 def near_groups(texts):
     """Set size and smallest reachable key of each text, by comparing all pairs until nothing changes."""
     def shingles(text):
@@ -248,6 +276,13 @@ def test_token_shards_round_trip(docs, tmp_path):
     assert all(len(open(f.file, "rb").read()) == f.n_bytes for f in files)
 
 
+def test_training_order_does_not_depend_on_partitions(docs):
+    ranks = {bytes([i]): i for i in range(256)}
+    one, two = (token_shards.token_shards(docs.repartition(n), ranks, stride=64, shard_sequences=10).orderBy("shard").collect() for n in (1, 7))
+    assert one == two and len(one) > 5
+    assert [r.first_slot for r in one] == [10 * i for i in range(len(one))]
+
+
 def test_empty_tables(empty):
     for operator in (passages.remove_passages, lines.drop_shared_lines, near_copies.near_copy_groups, merkle.compare_with_next,
                      mixing.repeat_to_mix, packing.pack_documents, language.in_known_language):
