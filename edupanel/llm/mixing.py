@@ -97,7 +97,7 @@ def _rounder(level: int, last: bool, seed: int):
         table = table.sort_by([("_size", "descending"), ("_row", "ascending")])
         share, size = (table[c].to_numpy().copy() for c in ("_share", "_size"))
         first = int(table["_row"][0].as_py()) & (2**63 - 1)
-        draws = np.random.default_rng([seed, level, first]).random(2 * len(share))
+        draws = np.random.default_rng([seed, level, first, int(table["_group"][0].as_py())]).random(2 * len(share))
         empty = size <= 0
         share[empty] = draws[: len(share)][empty] < share[empty]
         settle_pairs(share, size, draws)
@@ -127,8 +127,12 @@ def mix_sources(docs: DataFrame, source: str = "source", size: str = "size", wei
         F.col(source).alias("_source"),
         F.coalesce(F.col(size), F.lit(0)).cast("double").alias("_size"),
         F.xxhash64(F.lit(seed), *hashable(docs)).alias("_row"),
+        F.monotonically_increasing_id().alias("_number"),
     )
     sized = staged(sized, "sized")
+    # Rows go to groups by their content, so that reruns agree. A row that is repeated more often
+    # than a group is large is dealt to all groups by its number; which copy is taken is all the same.
+    repeated = sized.groupBy(F.col("_row").alias("_again")).count().where(F.col("count") > GROUP_ROWS).select("_again")
     targets = staged(
         source_targets(sized.select(F.col("_source").alias("source"), F.col("_size").cast("long").alias("size")), weights, max_copies)
         .select(F.col("source").alias("_of"), "n_rows", "source_size", "target"),
@@ -137,10 +141,12 @@ def mix_sources(docs: DataFrame, source: str = "source", size: str = "size", wei
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     state = (
         sized.join(targets, F.col("_source").eqNullSafe(F.col("_of")))
+        .join(staged(repeated, "repeated"), F.col("_row") == F.col("_again"), "left")
         .withColumn("_whole", F.floor(wanted + 1e-12).cast("int"))
         .withColumn("_share", F.greatest(F.lit(0.0), wanted - F.col("_whole")))
-        .withColumn("_group", F.pmod(F.col("_row"), F.ceil(F.col("n_rows") / GROUP_ROWS)))
-        .drop("_of", "n_rows")
+        .withColumn("_group", F.pmod(F.when(F.col("_again").isNull(), F.col("_row")).otherwise(F.xxhash64("_row", "_number")),
+                                      F.ceil(F.col("n_rows") / GROUP_ROWS)))
+        .drop("_of", "n_rows", "_again", "_number")
     )
     groups = math.ceil((targets.agg(F.max("n_rows")).first()[0] or 1) / GROUP_ROWS)
     levels = 1 + (math.ceil(math.log(groups, FAN_IN)) if groups > 1 else 0)

@@ -11,6 +11,9 @@ have one anchor in common form a context, a piece of text of less than twice the
   in an enhanced suffix array. A stack scan over its common-prefix lengths yields the tree of
   intervals; those whose suffixes differ in the byte before them are the maximal repeats, with
   all their occurrences.
+* An anchor with more contexts than one array holds is split by the first window of its suffixes:
+  all occurrences of a repeat share it. Where even these are too many, the upper part of the tree
+  is built by aggregation, one branching at a time, until every branch fits an array.
 
 Every repeated window lies in one of these repeats, so their union is exact.
 """
@@ -18,6 +21,7 @@ Every repeated window lies in one of these repeats, so their union is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,7 @@ LEAST = 200
 ANCHOR = 64
 #: Texts are scanned in pieces of this length; windows that cross a border belong to the first.
 PIECE = 1 << 20
-#: Contexts in one suffix array, about. Anchors with more contexts are resolved window by window.
+#: Contexts or suffixes in one suffix array, about. Larger groups are split before they are scanned.
 ARRAY_CONTEXTS = 20_000
 #: Odd multipliers, one for each doubling of the hashed length: 2^64 divided by the golden ratio, plus even steps.
 STEPS = [np.uint64((0x9E3779B97F4A7C15 + 0x2545F4914F6CDD1E * i) % 2**64) for i in range(32)]
@@ -138,6 +142,11 @@ def maximal_repeats(texts: list[bytes], least: int = LEAST) -> Iterator[tuple[in
         text = int(owner[s])
         at = s - int(ends[text] - sizes[text])
         found.append((prefix, texts[text][at:], b, text, at))
+    yield from _repeats(found)
+
+
+def _repeats(found: list[tuple[int, bytes, int, int, int]]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Maximal repeats among suffixes given as ``(group, suffix, byte before, text, start)``; groups have none in common."""
     found.sort()
     common = [0] * len(found)
     for i in range(1, len(found)):
@@ -147,30 +156,56 @@ def maximal_repeats(texts: list[bytes], least: int = LEAST) -> Iterator[tuple[in
         yield length, [(x[3], x[4]) for x in found[first : last + 1]]
 
 
-def _scan_array(least: int):
+def _occurrences(table: pa.Table, found: list[tuple[int, int, int, int]]) -> pa.Table:
+    """Rows for ``(row, start, length, hash of the repeat)``."""
+    row, start, length, repeat = map(list, zip(*found)) if found else ([], [], [], [])
+    row = pa.array(row, pa.int64())
+    return pa.table({"anchor": table["anchor"].take(row), "context": table["context"].take(row), "repeat": _signed(repeat),
+                     "at": pa.array(start, pa.int32()), "length": pa.array(length, pa.int32())})
+
+
+def _scan_array(least: int, nested: bool):
     def scan(table: pa.Table) -> pa.Table:
-        texts = table["bytes"].to_pylist()
-        longest: dict[tuple[int, int], int] = {}
+        texts, copied = table["bytes"].to_pylist(), table["copied"].to_pylist()
+        found, longest = [], {}
         for size, places in maximal_repeats(texts, least):
-            for place in places:
-                longest[place] = max(size, longest.get(place, 0))
-        repeat, row, start, length = [], [], [], []
+            if nested:
+                text, at = places[0]
+                repeat = xxhash.xxh3_64_intdigest(texts[text][at : at + size])
+                found += [(text, at, size, repeat) for text, at in places if not (copied[text] and size == len(texts[text]))]
+            else:
+                for place in places:
+                    longest[place] = max(size, longest.get(place, 0))
         last = (-1, 0)
         for (text, at), size in sorted(longest.items()):
-            if last >= (text, at + size):
-                continue
-            last = (text, at + size)
-            repeat.append(xxhash.xxh3_64_intdigest(texts[text][at : at + size]))
-            row.append(text)
-            start.append(at)
-            length.append(size)
-        row = pa.array(row, pa.int64())
-        return pa.table({"anchor": table["anchor"].take(row), "context": table["context"].take(row), "repeat": _signed(repeat),
-                         "at": pa.array(start, pa.int32()), "length": pa.array(length, pa.int32())})
+            if last < (text, at + size):
+                last = (text, at + size)
+                found.append((text, at, size, xxhash.xxh3_64_intdigest(texts[text][at : at + size])))
+        return _occurrences(table, found)
 
     return scan
 
 
+def _scan_suffixes(table: pa.Table) -> pa.Table:
+    suffixes, starts, copied = (table[c].to_pylist() for c in ("suffix", "at", "copied"))
+    rows = list(zip(table["branch"].to_pylist(), suffixes, table["before"].to_pylist(), range(len(table)), starts))
+    found = []
+    for size, places in _repeats(rows):
+        repeat = xxhash.xxh3_64_intdigest(suffixes[places[0][0]][:size])
+        found += [(row, at, size, repeat) for row, at in places if not (copied[row] and at == 0 and size == len(suffixes[row]))]
+    return _occurrences(table, found)
+
+
+def _branchings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each group of suffixes branches: what its first and last suffix have in common, all have."""
+    for batch in batches:
+        depth, repeat = [], []
+        for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
+            depth.append(_common_prefix(low, high))
+            repeat.append(xxhash.xxh3_64_intdigest(low[: depth[-1]]))
+        yield pa.RecordBatch.from_arrays([batch["branch"], pa.array(depth, pa.int32()), _signed(repeat)], ["branch", "length", "repeat"])
+
+
 def _cut_contexts(least: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,23 +217,61 @@ def _cut_contexts(least: int):
             cuts = [texts[r][a : a + k + least - 1].to_pybytes() for r, a, k in zip(rows.tolist(), first.tolist(), n.tolist())]
             for i in range(0, len(cuts), ARRAY_CONTEXTS):
                 part = slice(i, i + ARRAY_CONTEXTS)
-                yield pa.RecordBatch.from_arrays([fields.field(c)[part] for c in ("anchor", "context", "many")] + [pa.array(cuts[part], pa.binary())],
-                                                 ["anchor", "context", "many", "bytes"])
+                yield pa.RecordBatch.from_arrays([fields.field(c)[part] for c in ("anchor", "context", "many", "copied")] + [pa.array(cuts[part], pa.binary())],
+                                                 ["anchor", "context", "many", "copied", "bytes"])
 
     return cut
 
 
 def _windows(least: int):
+    """The windows of each context, with the byte before them; the first has one of its own."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for anchor, context, text in zip(batch["anchor"], batch["context"], batch["bytes"]):
-                h = rolling_hash(np.frombuffer(text.as_buffer(), np.uint8), least)
-                yield pa.RecordBatch.from_arrays([pa.repeat(anchor, len(h)), pa.repeat(context, len(h)), _signed(h), pa.array(np.arange(len(h)), pa.int32())],
-                                                 ["anchor", "context", "repeat", "at"])
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                h = rolling_hash(data, least)
+                before = np.concatenate([[context.as_py()], data[: len(h) - 1].astype(np.int64)])
+                yield pa.RecordBatch.from_arrays([pa.repeat(anchor, len(h)), pa.repeat(context, len(h)), _signed(h), pa.array(np.arange(len(h)), pa.int32()), pa.array(before)],
+                                                 ["anchor", "context", "window", "at", "before"])
 
     return split
 
 
+def _repeats_of_large_anchors(cut: DataFrame, least: int) -> DataFrame:
+    """Maximal repeats in the context texts ``cut`` of anchors that have too many for one array.
+
+    All occurrences of a repeat have their first window in common, so suffixes are grouped by it.
+    A group that is still too large shares some text up to the place where it branches: that is a
+    repeat, and each branch is a group of its own in the next turn. Every turn goes at least one
+    byte deeper into texts of less than two windows.
+    """
+    windows = staged(cut.mapInArrow(_windows(least), "anchor long, context long, window long, at int, before long"), "windows")
+    diverse = F.min("before") != F.max("before")
+    again = windows.groupBy("window").agg(diverse.alias("diverse")).where("diverse").select("window")
+    places = windows.join(again, "window").groupBy("anchor", "context").agg(F.collect_list(F.struct("window", "at", "before")).alias("places"))
+    suffixes = (
+        cut.join(places, ["anchor", "context"]).select("anchor", "context", "copied", "bytes", F.inline("places"))
+        .select("anchor", "context", "copied", "at", "before", F.substr("bytes", F.col("at") + 1).alias("suffix"), F.col("window").alias("branch"))
+    )
+    out = "anchor long, context long, repeat long, at int, length int"
+    found = []
+    while True:
+        suffixes = staged(suffixes, "suffixes")
+        groups = suffixes.groupBy("branch").agg(F.count(F.lit(1)).alias("n"), diverse.alias("diverse"), F.min("suffix").alias("low"), F.max("suffix").alias("high"))
+        groups = staged(groups.where("diverse"), "branches")
+        small = suffixes.join(groups.where(F.col("n") <= ARRAY_CONTEXTS).select("branch", "n"), "branch")
+        arrays = max(1, -(-(groups.where(F.col("n") <= ARRAY_CONTEXTS).agg(F.sum("n")).first()[0] or 0) // ARRAY_CONTEXTS))
+        found.append(small.withColumn("array", F.pmod("branch", F.lit(arrays))).groupBy("array").applyInArrow(_scan_suffixes, out))
+        large = groups.where(F.col("n") > ARRAY_CONTEXTS).select("branch", "low", "high")
+        if large.isEmpty():
+            return reduce(DataFrame.unionAll, found)
+        deeper = suffixes.join(large.mapInArrow(_branchings, "branch long, length int, repeat long"), "branch")
+        listed = F.col("copied") & (F.col("at") == 0) & (F.col("length") == F.octet_length("suffix"))
+        found.append(deeper.where(~listed).select("anchor", "context", "repeat", "at", "length"))
+        suffixes = deeper.where(F.octet_length("suffix") > F.col("length")).withColumn(
+            "branch", F.xxhash64(F.substring("suffix", F.lit(1), F.col("length") + 1))).drop("length", "repeat")
+
+
 def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("id"), F.hash(text).alias("hash"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
 
@@ -207,12 +280,15 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
     return a["id"].eqNullSafe(b["id"]) & (a["hash"] == b["hash"])
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST, anchor: int = ANCHOR) -> DataFrame:
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST, anchor: int = ANCHOR,
+                      nested: bool = True) -> DataFrame:
     """Repeats of at least ``least`` bytes: ``repeat, length, id, hash, start``, one row per occurrence.
 
     A repeat is a hash of its text; ``hash`` is a hash of the document's text, which tells
     apart documents of one key. Long repeats come as overlapping pieces that together cover
-    them, and an occurrence inside a longer repeat of the same text is not listed again. Nulls and texts shorter than ``least`` have none; repeated rows repeat each other.
+    them. Every repeat is listed with all its occurrences; without ``nested``, those inside a
+    longer repeat may be left out, which covers the same text in fewer rows. Nulls and texts
+    shorter than ``least`` have none; repeated rows repeat each other.
     """
     rows = _keyed(docs, key, text)
     kind = rows.schema["id"].dataType.simpleString()
@@ -226,26 +302,26 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sizes = distinct.groupBy("anchor").agg((F.count(F.lit(1)) > ARRAY_CONTEXTS).alias("many"))
     wanted = (
         distinct.join(sizes, "anchor").groupBy("place.id", "place.hash")
-        .agg(F.collect_list(F.struct("anchor", "context", "many", "place.start", "place.windows")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "context", "many", (F.col("copies") > 1).alias("copied"), "place.start", "place.windows")).alias("wanted"))
     )
     cut = (
         rows.join(wanted, _same_row(rows, wanted)).select("text", "wanted")
-        .mapInArrow(_cut_contexts(least), "anchor long, context long, many boolean, bytes binary")
+        .mapInArrow(_cut_contexts(least), "anchor long, context long, many boolean, copied boolean, bytes binary")
     )
     cut = staged(cut.dropDuplicates(["anchor", "context"]), "context_texts")
     arrays = max(1, -(-distinct.count() // ARRAY_CONTEXTS))
     inside = (
         cut.where("not many").withColumn("array", F.pmod("anchor", F.lit(arrays))).groupBy("array")
-        .applyInArrow(_scan_array(least), "anchor long, context long, repeat long, at int, length int")
+        .applyInArrow(_scan_array(least, nested), "anchor long, context long, repeat long, at int, length int")
     )
-    windows = cut.where("many").mapInArrow(_windows(least), "anchor long, context long, repeat long, at int")
-    again = windows.groupBy("repeat").count().where("count > 1").select("repeat")
-    windows = windows.join(again, "repeat").select("anchor", "context", "repeat", "at", F.lit(least).alias("length"))
+    large = cut.where("many")
+    if not large.isEmpty():
+        inside = inside.unionByName(_repeats_of_large_anchors(large, least))
     whole = (
         found.where("not mixed").select("anchor", "context", "id", "hash", "start", "windows")
         .unionByName(found.join(distinct.where("copies > 1").select("anchor", "context"), ["anchor", "context"]).drop("mixed"))
     )
-    ends = found.where("mixed").join(inside.unionByName(windows), ["anchor", "context"])
+    ends = found.where("mixed").join(inside, ["anchor", "context"])
     return whole.select(F.col("context").alias("repeat"), (F.col("windows") + least - 1).alias("length"), "id", "hash", "start").unionByName(
         ends.select("repeat", "length", "id", "hash", (F.col("start") + F.col("at")).alias("start")))
 
@@ -258,7 +334,7 @@ def remove_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     is empty.
     """
     rows = _keyed(docs, key, text)
-    passages = repeated_passages(docs, key, text, least)
+    passages = repeated_passages(docs, key, text, least, nested=False)
     spans = passages.groupBy("id", "hash").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

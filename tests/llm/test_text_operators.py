@@ -43,6 +43,25 @@ def test_repeated_passages_are_removed_to_the_byte(docs):
     assert Counter(bytes(r.kept) for r in passages.remove_passages(docs).collect()) == expected
 
 
+def test_repeats_are_listed_with_all_occurrences(docs, monkeypatch):
+    rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
+    expected = None
+    for most in (passages.ARRAY_CONTEXTS, 2):
+        # With two suffixes an array, every anchor is split, down to the single branches of the tree.
+        monkeypatch.setattr(passages, "ARRAY_CONTEXTS", most)
+        found = {}
+        for r in passages.repeated_passages(docs).collect():
+            found.setdefault((r.repeat, r.length), []).append((r.id, r.start))
+        expected = expected or found
+        assert {k: Counter(v) for k, v in found.items()} == {k: Counter(v) for k, v in expected.items()}
+    texts = dict(rows)
+    for (_, length), places in expected.items():
+        key, start = places[0]
+        repeat = texts[key][start : start + length]
+        everywhere = Counter((i, at) for i, text in rows for at in range(len(text) - length + 1) if text.startswith(repeat, at))
+        assert Counter(places) == everywhere
+
+
 def test_maximal_repeats_list_all_occurrences():
     texts = [b"xxHELLO WORLDyy", b"zzHELLO WORLDqq", b"HELLO THERE"]
     found = {(n, frozenset(places)) for n, places in passages.maximal_repeats(texts, 6)}
@@ -181,6 +200,27 @@ def test_mix_reaches_its_targets(spark):
     assert mixed.selectExpr("max(copies)").first()[0] <= 3
 
 
+def test_a_row_repeated_very_often_is_dealt_to_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 64)
+    largest = spark.sparkContext.accumulator(0)
+    rounder = mixing._rounder
+
+    def counted(level, last, seed):
+        settle = rounder(level, last, seed)
+
+        def count(table):
+            largest.add(int(len(table) > 200))
+            return settle(table)
+
+        return count
+
+    monkeypatch.setattr(mixing, "_rounder", counted)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, id, -1) doc_id", "if(id % 3 = 0, concat('s', id % 2), 's0') source", "7L size")
+    for r in mixing.mix_sources(rows).groupBy("source", "target").agg({"copies": "sum"}).collect():
+        assert abs(7 * r["sum(copies)"] - r.target) <= 7
+    assert largest.value == 0
+
+
 def test_packing_places_every_piece(docs):
     lengths = [random.Random(i).randint(1, 4096) for i in range(500)]
     placed = Counter()
@@ -202,6 +242,16 @@ def test_neighbours_are_exact_for_few_vectors(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == order
 
 
+def test_neighbours_found_by_the_pivot_files(spark):
+    # Of 8,000 vectors only a tenth are ranked by their cosine, so the files decide.
+    data = np.random.default_rng(4).normal(size=(8000, 32))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0")).collect()}
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    nearest = {(q, int(i)) for q in range(0, 8000, 50) for i in np.argsort(-(unit @ unit[q]))[:6] if i != q}
+    assert len(nearest & found) >= 0.9 * len(nearest)
+
+
 def test_languages_on_held_out_texts(spark):
     pick, texts = random.Random(5), []
     for name, parts in (("one", ["ba", "do", "ki"]), ("two", ["shu", "vra", "zel"])):
