@@ -11,9 +11,14 @@ Documents with equal sets are one set from the start. The search for similar set
   so among the first n / 2 + 2 tokens at least one pair of neighbours survives in both sets.
 
 How frequent a token is comes from a counting sketch of fixed size over all documents. Its errors
-can make the search slower but never lose a pair. Candidates are verified on the whole sets, in
-rounds: first every set against one other of each list, another each round; then, in lists that
-are still in several parts, the sets of different parts against each other.
+can make the search slower but never lose a pair.
+
+Most sets that share a signature are not similar. Each set has a row of bits, one or two a token,
+that tells whether an odd number of its tokens falls on a bit. Two sets differ in at least as many
+tokens as their bits differ, so most pairs are ruled out without the sets. The rest is verified on
+the whole sets, which are stored for these pairs only: first every set against three others of each
+list, which covers short lists; then, in long lists that are still in several parts, against one
+more, and the sets of different parts against each other.
 """
 
 from __future__ import annotations
@@ -37,9 +42,11 @@ FILTER_BITS = 24
 FREQUENT = 8
 #: Sets up to this size index every prefix token alone: they may have no pair of neighbours.
 SMALL = 12
-#: Rounds of candidates; in the last, open lists compare all their parts.
-ROUNDS = 3
-#: Earlier signatures that a list's row carries in the last round, to tell that a pair has met before.
+#: Lists of so many sets have all their pairs among the partners: the first and the last with all, and neighbours.
+SHORT_LIST = 4
+#: Texts whose signatures leave a task together.
+TOGETHER = 1000
+#: Earlier signatures that a long list's row carries, to tell that a pair has met before.
 EARLIER = 8
 
 IS_SPACE = np.zeros(256, bool)
@@ -70,6 +77,10 @@ def shingle_set(text: bytes | memoryview | pa.Buffer, words: int = WORDS) -> np.
     return np.unique(mix64(total))
 
 
+def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, TOGETHER) for batch in batches for start in range(0, len(batch), TOGETHER))
+
+
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
     return (shingle_set(value.as_buffer() if value.is_valid else b"") for value in column)
 
@@ -90,6 +101,23 @@ def _tokens(shortened: pa.Buffer) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
+def odd_bits(tokens: np.ndarray) -> np.ndarray:
+    """Bits, a power of two of them, on which an odd number of ``tokens`` falls, as bytes."""
+    size = max(64, 1 << int(len(tokens) - 1).bit_length()) if len(tokens) else 64
+    found = np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((found & 1).astype(np.uint8))
+
+
+def least_difference(one: np.ndarray, two: np.ndarray) -> int:
+    """In how many tokens two sets differ at least, by their :func:`odd_bits`."""
+    if len(one) > len(two):
+        one, two = two, one
+    while len(two) > len(one):
+        # The upper half falls on the lower one, as if there had been half as many bits.
+        two = two[: len(two) // 2] ^ two[len(two) // 2 :]
+    return int(np.bitwise_count(one ^ two).sum())
+
+
 def _filter_slot(name: Column) -> Column:
     return F.shiftrightunsigned(name, 64 - FILTER_BITS).cast("int")
 
@@ -99,21 +127,22 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name and size of each set, and in the end the task's sketch in blocks; counts stop at 255."""
-    fields = ["id", "set", "n", "block", "counts"]
+    """Name, size and bits of each set, and in the end the task's sketch in blocks; counts stop at 255."""
+    fields = ["id", "set", "n", "bits", "block", "counts"]
     counts = np.zeros(2**SKETCH_BITS, np.uint8)
     kind = pa.null()
     for batch in batches:
-        kind, names, sizes = batch["id"].type, [], []
+        kind, names, sizes, bits = batch["id"].type, [], [], []
         for tokens in _sets(batch["text"]):
             names.append(_name(tokens))
             sizes.append(len(tokens))
+            bits.append(odd_bits(tokens).tobytes())
             slots = _slots(tokens)
             counts[slots] += counts[slots] < 255
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], fields)
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bits, pa.binary()), pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], fields)
     if counts.any():
         blocks = [block.tobytes() for block in np.split(counts, SKETCH_BLOCKS)]
-        empty = [pa.nulls(SKETCH_BLOCKS, t) for t in (kind, pa.int64(), pa.int64())]
+        empty = [pa.nulls(SKETCH_BLOCKS, t) for t in (kind, pa.int64(), pa.int64(), pa.binary())]
         yield pa.RecordBatch.from_arrays([*empty, pa.array(range(SKETCH_BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], fields)
 
 
@@ -151,6 +180,19 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, frequent: float) -> tuple
     return np.concatenate([singles, neighbours]), np.concatenate([np.arange(len(singles)), np.full(len(neighbours), len(rare))])
 
 
+def _not_ruled_out(pairs: DataFrame, bits: DataFrame) -> DataFrame:
+    """Of pairs ``a, b`` of set names, those that may be similar enough by their bits: no similar pair is missing."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = ([np.frombuffer(x.as_buffer(), np.uint8) for x in batch[c]] for c in ("bits_a", "bits_b"))
+            least = np.array([least_difference(*x) for x in zip(one, two)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(7 * least <= batch["n"].to_numpy()))
+
+    one, two = (bits.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "bits_a", "bits_b")
+    return both.mapInArrow(compare, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of pairs ``a, b`` of set names, those similar enough. The sets of a meet at b."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +234,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    described = staged(texts.mapInArrow(_describe, f"id {kind}, set long, n long, block int, counts binary"), "set_names")
+    described = staged(texts.mapInArrow(_describe, f"id {kind}, set long, n long, bits binary, block int, counts binary"), "set_names")
     named = described.where("block is null").select("id", "set", "n")
     counts = token_counts(described.where("block is not null").select("block", "counts"))
     context = docs.sparkSession.sparkContext
@@ -200,7 +242,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in _smaller(batches):
             found, missed, names, sizes = [], [], [], []
             for tokens in _sets(batch["text"]):
                 name = _name(tokens)
@@ -218,79 +260,115 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                      pa.array(np.repeat(np.array(sizes, np.int32), many)), pa.array(np.concatenate(missed).astype(np.int32))],
                     ["signature", "set", "n", "missed"])
 
-    one_list = Window.partitionBy("signature")
-    lists = texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")
-    lists = lists.withColumn("first", F.min("set").over(one_list)).withColumn("last", F.max("set").over(one_list))
-    lists = staged(lists.where("first != last").select("signature", "set", "n", "missed").distinct(), "signature_lists")
+    lists = staged(_with_partners(texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")), "signature_lists")
+    release_shuffles(docs.sparkSession)
+
+    bits = described.where("n > 0").select("set", "n", "bits").dropDuplicates(["set"])
+    near = lists.select("set", F.explode("partners").alias("other"))
+    near = near.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
+    tested = staged(_not_ruled_out(near, bits), "pairs")
+    sets = _whole_sets(tested, texts)
+    links = staged(_linked(tested, sets), "links")
+    labels = components(links)
     release_shuffles(docs.sparkSession)
-    # A filter of fixed size tells tasks which sets are listed, so no text has to meet a list. Sets
+
+    # One more round on the sets at hand joins most parts, so that few are left to compare in full.
+    lists = lists.where(F.col("many") > SHORT_LIST)
+    more = _not_ruled_out(_one_more_partner(lists, labels).join(tested, ["a", "b"], "left_anti"), bits)
+    links = links.unionByName(staged(_linked(staged(more, "pairs"), sets), "links"))
+    labels = components(links)
+    release_shuffles(docs.sparkSession)
+
+    far = staged(_not_ruled_out(_across_parts(lists, labels).join(tested, ["a", "b"], "left_anti"), bits), "pairs")
+    if not far.isEmpty():
+        labels = components(links.unionByName(staged(_linked(far, _whole_sets(far, texts)), "links")))
+    release_shuffles(docs.sparkSession)
+
+    grouped = named.join(labels, F.col("set") == F.col("node"), "left").withColumn("part", F.coalesce("part", "set"))
+    smallest = grouped.where("n > 0").groupBy("part").agg(F.min("id").alias("component_id"))
+    return (
+        grouped.join(smallest.withColumnRenamed("part", "of"), (F.col("part") == F.col("of")) & (F.col("n") > 0), "left")
+        .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    )
+
+
+def _whole_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``set, tokens`` of the sets in ``pairs``, made from the texts again."""
+    # A filter of fixed size tells tasks which sets are in pairs, so no text has to meet a pair. Sets
     # that pass by chance only cost space.
-    slots = lists.select(_filter_slot(F.col("set")).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
-    listed = np.zeros(2**FILTER_BITS, bool)
-    listed[slots] = True
-    listed = context.broadcast(np.packbits(listed))
+    slots = pairs.select(F.explode(F.array(_filter_slot(F.col("a")), _filter_slot(F.col("b")))).alias("slot")).distinct().toPandas()["slot"]
+    paired = np.zeros(2**FILTER_BITS, bool)
+    paired[slots.to_numpy(np.int64)] = True
+    paired = pairs.sparkSession.sparkContext.broadcast(np.packbits(paired))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen = np.unpackbits(listed.value).view(bool), set()
-        for batch in batches:
+        wanted, seen = paired.value, set()
+        for batch in _smaller(batches):
             found = {}
             for tokens in _sets(batch["text"]):
                 name = _name(tokens)
-                if len(tokens) and name not in seen and wanted[(name % 2**64) >> (64 - FILTER_BITS)]:
+                slot = (name % 2**64) >> (64 - FILTER_BITS)
+                if len(tokens) and name not in seen and wanted[slot >> 3] >> (7 - (slot & 7)) & 1:
                     seen.add(name)
                     found[name] = _shortened(tokens)
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["set", "tokens"])
 
-    sets = staged(texts.mapInArrow(whole_sets, "set long, tokens binary").dropDuplicates(["set"]), "sets")
-    release_shuffles(docs.sparkSession)
+    sets = staged(texts.select("text").mapInArrow(whole_sets, "set long, tokens binary").dropDuplicates(["set"]), "sets")
+    release_shuffles(pairs.sparkSession)
+    return sets
 
-    links, tested, labels = None, None, None
-    for turn in range(ROUNDS):
-        pairs = _candidates(lists, labels, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "pairs")
-        found = staged(_linked(pairs, sets), "links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        release_shuffles(docs.sparkSession)
 
-    grouped = named.join(labels, F.col("set") == F.col("node"), "left").withColumn("part", F.coalesce("part", "set"))
-    smallest = grouped.where("n > 0").groupBy("part").agg(F.min("id").alias("component_id"))
-    return (
-        grouped.join(smallest.withColumnRenamed("part", "of"), (F.col("part") == F.col("of")) & (F.col("n") > 0), "left")
-        .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
-    )
+def _may_link(n: Column, missed: Column, other: Column) -> Column:
+    """False where too many tokens differ.
 
+    For similar sets, those that only one has are at most 1/7 of the sum of their sizes. Their
+    first common signature passes.
+    """
+    sizes, differ = n + other["n"], missed + other["missed"]
+    most = F.least(n - missed, other["n"] - other["missed"])
+    return (7 * differ <= sizes) & (7 * most >= 3 * sizes)
 
-def _candidates(lists: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of sets that share a signature but no part yet.
 
-    A pair is left out where too many tokens differ: for similar sets, those that only one has
-    are at most 1/7 of the sum of their sizes. Their first common signature passes.
+def _with_partners(lists: DataFrame) -> DataFrame:
+    """Rows of lists with several sets, each with ``many``, the size of its list, and ``partners`` to compare it with.
 
-    In all turns but the last, each list pairs its members with one of them, another each turn.
+    Partners are the first and the last set of the list, and the one before in a short list; in a long
+    one, the set with the smallest hash, so that the lists of a group mostly choose the same. Rows of
+    short lists without partners are left out, as nothing else will be asked of them.
     """
-    if labels is None:
-        lists = lists.withColumn("part", F.col("set"))
-    else:
-        lists = lists.join(labels, F.col("set") == F.col("node"), "left").withColumn("part", F.coalesce("part", "set")).drop("node")
-    if turn < ROUNDS - 1:
-        one_list, member = Window.partitionBy("signature"), F.struct("set", "n", "missed", "part")
-        order = F.xxhash64("set", "signature") if turn else F.col("set")
-        pairs = lists.withColumn("other", F.min(F.struct(order.alias("order"), member.alias("member"))).over(one_list)["member"])
-    else:
-        pairs = _across_parts(lists)
-    sizes, differ = F.col("n") + F.col("other.n"), F.col("missed") + F.col("other.missed")
-    most = F.least(F.col("n") - F.col("missed"), F.col("other.n") - F.col("other.missed"))
-    fits = (7 * differ <= sizes) & (7 * most >= 3 * sizes)
-    return pairs.where((F.col("part") != F.col("other.part")) & fits).select(
-        F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).distinct()
-
-
-def _across_parts(lists: DataFrame) -> DataFrame:
-    """Members of each list beside every ``other`` member that is in another part.
+    ordered = Window.partitionBy("signature").orderBy("set")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Tasks with equal texts have listed the same set each.
+    lists = lists.withColumns({"first": F.first("set").over(whole), "last": F.last("set").over(whole), "before": F.lag("set").over(ordered)})
+    lists = lists.where((F.col("first") != F.col("last")) & ~F.col("set").eqNullSafe(F.col("before"))).select("signature", "set", "n", "missed")
+    member = F.struct("set", "n", "missed")
+    chosen = F.min(F.struct(F.xxhash64("set").alias("order"), member.alias("member"))).over(whole)["member"]
+    lists = lists.withColumns({"many": F.count("*").over(whole), "other0": F.first(member).over(whole), "other1": F.last(member).over(whole),
+                               "before": F.lag(member).over(ordered), "chosen": chosen})
+    lists = lists.withColumn("other2", F.when(F.col("many") <= SHORT_LIST, F.col("before")).otherwise(F.col("chosen")))
+    n, missed = F.col("n"), F.col("missed")
+    partners = [F.when((F.col(f"other{i}.set") != F.col("set")) & _may_link(n, missed, F.col(f"other{i}")), F.col(f"other{i}.set")) for i in range(3)]
+    lists = lists.select("signature", "set", "n", "missed", "many", F.array_compact(F.array(*partners)).alias("partners"))
+    return lists.where((F.col("many") > SHORT_LIST) | (F.size("partners") > 0))
+
+
+def _in_parts(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    return lists.join(labels, F.col("set") == F.col("node"), "left").withColumn("part", F.coalesce("part", "set")).drop("node")
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).distinct()
+
+
+def _one_more_partner(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of each set and one of its list, another in each list, if they are in different parts."""
+    member = F.struct(F.xxhash64("set", "signature").alias("order"), "set", "n", "missed", "part")
+    rows = _in_parts(lists, labels).withColumn("other", F.min(member).over(Window.partitionBy("signature")))
+    return _pairs(rows.where((F.col("part") != F.col("other.part")) & _may_link(F.col("n"), F.col("missed"), F.col("other"))))
+
+
+def _across_parts(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of sets that share a list and may link, but are in different parts.
 
     Members of a list's largest part are not compared with each other, so the work grows with the
     members outside of it. Two sets often share many lists. A list leaves their pair out if both
@@ -298,15 +376,17 @@ def _across_parts(lists: DataFrame) -> DataFrame:
     """
     one_list = Window.partitionBy("signature")
     before = Window.partitionBy("set").orderBy("missed", "signature").rowsBetween(-EARLIER, -1)
-    rows = lists.withColumn("low", F.min("part").over(one_list)).withColumn("high", F.max("part").over(one_list)).where("low != high")
-    rows = rows.withColumn("many", F.count("*").over(Window.partitionBy("signature", "part")))
-    rows = rows.withColumn("outside", F.col("part") != F.max(F.struct("many", "part")).over(one_list)["part"])
+    rows = _in_parts(lists, labels)
+    rows = rows.withColumn("low", F.min("part").over(one_list)).withColumn("high", F.max("part").over(one_list)).where("low != high")
+    rows = rows.withColumn("size", F.count("*").over(Window.partitionBy("signature", "part")))
+    rows = rows.withColumn("outside", F.col("part") != F.max(F.struct("size", "part")).over(one_list)["part"])
     rows = rows.withColumn("earlier", F.collect_list("signature").over(before))
     rows = staged(rows.select("signature", "set", "n", "missed", "part", "outside", "earlier"), "open_lists")
     others = rows.select("signature", F.struct("set", "n", "missed", "part", "outside", "earlier").alias("other"))
     once = ~F.col("other.outside") | (F.col("set") < F.col("other.set"))
-    return rows.where("outside").join(others, "signature").where(
-        once & (F.col("part") != F.col("other.part")) & ~F.arrays_overlap("earlier", "other.earlier"))
+    return _pairs(rows.where("outside").join(others, "signature").where(
+        once & (F.col("part") != F.col("other.part")) & _may_link(F.col("n"), F.col("missed"), F.col("other"))
+        & ~F.arrays_overlap("earlier", "other.earlier")))
 
 
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -149,6 +149,32 @@ def test_near_copies_of_one_text_with_more_and_more_edits(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
+def test_bits_never_rule_out_a_similar_set():
+    pick = np.random.default_rng(5)
+    for _ in range(500):
+        base = np.unique(pick.integers(0, 2**63, int(pick.integers(1, 700)), dtype=np.uint64))
+        one, two = (base[pick.random(len(base)) < share] for share in pick.random(2))
+        bits = [near_copies.odd_bits(x) for x in (one, two)]
+        assert near_copies.least_difference(*bits) <= len(np.setxor1d(one, two))
+
+
+def test_whole_sets_are_stored_for_similar_texts_only(spark, monkeypatch):
+    pick, stored, staged = random.Random(2), {}, near_copies.staged
+    phrase = [f"p{i}" for i in range(60)]
+    texts = [" ".join([f"w{pick.random()}" for _ in range(100)] + phrase) for _ in range(50)]
+    texts.append(texts[0] + " more")
+
+    def count_rows(df, name):
+        table = staged(df, name)
+        stored[name] = stored.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(near_copies, "staged", count_rows)
+    found = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**{i: i for i in range(50)}, 50: 0}
+    assert stored["sets"] == 2
+
+
 def test_one_row_of_each_group_stays(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(1, one)] * 5 + [(2, one + " more"), (None, two), (None, two), (None, three), (None, one), (3, three + " end"), (4, "alone")]
