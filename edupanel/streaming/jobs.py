@@ -78,7 +78,7 @@ def run_decision_flags_stream(
     return spark.read.schema(flags.schema).parquet(result)
 
 
-def run_load_totals_stream(spark: SparkSession, base: str, checkpoint: str, result: str, files_per_batch: int = 1) -> DataFrame:
+def run_load_totals_stream(spark: SparkSession, base: str, checkpoint: str, result: str, files_per_batch: int | None = None) -> DataFrame:
     stream = stream_table(spark, base, "student_load", files_per_batch)
     totals = (
         stream.where(F.col("code_year").isNotNull())

@@ -66,7 +66,7 @@ def test_stream_job_reads_only_files_that_arrived_since(spark, small_dir):
     got = jobs.load_stream_totals(spark, base)
     assert_same_rows(got.toPandas(), L.load_totals(Tables(spark, small_dir).student_load()).toPandas())
     state = jobs._stream_folder(spark, base, "load_totals", "student_load", [])
-    assert [x for x in runtime.list_names(spark, f"{state}/checkpoint/commits") if x.isdigit()] == ["0", "1", "2"]
+    assert [x for x in runtime.list_names(spark, f"{state}/checkpoint/commits") if x.isdigit()] == ["0", "1"]
 
 
 def test_fingerprint_sees_nested_files(spark, tmp_path):
