@@ -52,7 +52,7 @@ def _published(spark: SparkSession, path: str, fields: list[StructField], keys:
 
 
 def run_decision_counts_stream(
-    spark: SparkSession, base: str, register: DataFrame, checkpoint: str, result: str, files_per_batch: int = 1
+    spark: SparkSession, base: str, register: DataFrame, checkpoint: str, result: str, files_per_batch: int | None = None
 ) -> DataFrame:
     stream = stream_table(spark, base, "regulator_decisions", files_per_batch)
     records = D.countable_records(stream)
