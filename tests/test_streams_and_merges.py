@@ -104,6 +104,13 @@ def test_decision_counts_stream_takes_small_files_together(spark, small_dir):
     assert [x for x in runtime.list_names(spark, state + "/ck/commits") if x.isdigit()] == ["0"]
 
 
+def test_decision_flags_stream_takes_small_files_together(spark, small_dir):
+    base = split_copy(small_dir, "regulator_decisions", 4)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    S.run_decision_flags_stream(spark, base, Tables(spark, small_dir).provider_register(), state + "/ck", state + "/out")
+    assert [x for x in runtime.list_names(spark, state + "/ck/commits") if x.isdigit()] == ["0"]
+
+
 def test_load_totals_stream_accepts_late_rows(spark, small_dir):
     base = split_copy(small_dir, "student_load", 5)
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
