@@ -74,11 +74,13 @@ def rate_checks(t: Tables) -> DataFrame:
 
 
 def write_split(flagged: DataFrame, path: str) -> tuple[str, str]:
-    """Write passing and failing rows in one pass, as the ``status=clean`` and
-    ``status=quarantine`` partitions of ``path``; returns the two folders.
+    """Write passing and failing rows as the ``status=clean`` and ``status=quarantine`` partitions
+    of ``path``; returns the two folders.
 
-    Passing rows are written without the issue column's value (it is null for them).
+    Each is written by itself, as rows arrive: a write of both at once would sort every task's rows
+    by status, in memory that grows with them. The issue is null for passing rows.
     """
-    status = F.when(F.col("issue").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-    return f"{path}/status=clean", f"{path}/status=quarantine"
+    folders = f"{path}/status=clean", f"{path}/status=quarantine"
+    for folder, rows in zip(folders, (F.col("issue").isNull(), F.col("issue").isNotNull())):
+        flagged.where(rows).write.mode("overwrite").parquet(folder)
+    return folders

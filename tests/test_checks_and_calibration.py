@@ -141,6 +141,12 @@ def test_clean_plus_quarantine_equals_input(spark, odd_dir):
     assert spark.read.parquet(bad).where(F.col("issue").isNull()).count() == 0
 
 
+def test_quarantine_exists_when_every_row_passes(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None), (2, None)], "id int, issue string")
+    clean, bad = Q.write_split(rows, f"{tmp_path}/checked")
+    assert [spark.read.parquet(x).count() for x in (clean, bad)] == [2, 0]
+
+
 def test_partitioned_write_rerun_is_unchanged(spark, small_dir):
     import tempfile
 
