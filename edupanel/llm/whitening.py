@@ -123,8 +123,10 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 own = vectors[:, cluster]
                 middle = values[cluster].mean()
                 inside = own.T @ (matrix @ own - middle * own)
-                turned = np.linalg.eigh(((inside + inside.T) / 2).astype(np.float64))[1][:, ::-1]
-                vectors[:, cluster] = own @ turned.astype(np.longdouble)
+                turned = np.linalg.eigh(((inside + inside.T) / 2).astype(np.float64))[1][:, ::-1].astype(np.longdouble)
+                # The turn is orthogonal to double precision only; this squares its error.
+                turned = turned @ (3 * np.eye(len(cluster)) - turned.T @ turned) / 2
+                vectors[:, cluster] = own @ turned
         # The next error is the square of this turn.
         if turned_by < CLOSE:
             break
