@@ -28,6 +28,8 @@ FIT_TEXTS = 20_000
 #: An n-gram enters a language's filter if this share of its fitted documents hold it.
 MIN_SHARE = 0.01
 UNDETERMINED = "und"
+#: Bytes of text whose n-grams a task holds at once; its arrays take about 70 times as much.
+BLOCK_BYTES = 1 << 18
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -72,7 +74,7 @@ class LanguageFilters:
 
 def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, offsets, data in byte_blocks(batch["text"]):
+        for first, offsets, data in byte_blocks(batch["text"], BLOCK_BYTES):
             if len(data) < GRAM:
                 continue
             codes = _grams(data)
@@ -130,7 +132,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> D
         for batch in batches:
             best, score, known = np.full(len(batch), len(names) - 1), np.zeros(len(batch)), np.zeros(len(batch))
             if model.languages:
-                for first, offsets, data in byte_blocks(batch.column(at)):
+                for first, offsets, data in byte_blocks(batch.column(at), BLOCK_BYTES):
                     shares = model.shares(data, offsets)
                     rows = slice(first, first + len(shares))
                     best[rows], known[rows] = shares.argmax(1), shares.max(1)

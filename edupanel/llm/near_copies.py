@@ -24,6 +24,7 @@ more, and the sets of different parts against each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupanel.llm.byte_arrays import mix64
-from edupanel.llm.common import packed, read_table, release_shuffles, staged, unpacked
+from edupanel.llm.common import hashable, read_table, release_shuffles, staged
 
 WORDS = 5
 SKETCH_BITS, SKETCH_BLOCKS = 22, 64
@@ -44,6 +45,8 @@ FREQUENT = 8
 SMALL = 12
 #: Lists of so many sets have all their pairs among the partners: the first and the last with all, and neighbours.
 SHORT_LIST = 4
+#: Signatures are listed in so many parts, one after the other, which bounds what one shuffle holds.
+LIST_PARTS = 2
 #: Texts whose signatures leave a task together.
 TOGETHER = 1000
 #: Earlier signatures that a long list's row carries, to tell that a pair has met before.
@@ -240,28 +243,34 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     context = docs.sparkSession.sparkContext
     shared, frequent = context.broadcast(counts), FREQUENT * max(1.0, float(counts.mean()))
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in _smaller(batches):
-            found, missed, names, sizes = [], [], [], []
-            for tokens in _sets(batch["text"]):
-                name = _name(tokens)
-                if len(tokens) and name not in seen:
-                    seen.add(name)
-                    one, two = signatures(tokens, shared.value, frequent)
-                    found.append(one)
-                    missed.append(two)
-                    names.append(name)
-                    sizes.append(len(tokens))
-            if found:
-                many = [len(x) for x in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), many)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), many)), pa.array(np.concatenate(missed).astype(np.int32))],
-                    ["signature", "set", "n", "missed"])
-
-    lists = staged(_with_partners(texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")), "signature_lists")
-    release_shuffles(docs.sparkSession)
+    def listed(part: int) -> DataFrame:
+        """Lists of the signatures in one part."""
+        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in _smaller(batches):
+                found, missed, names, sizes, many = [], [], [], [], []
+                for tokens in _sets(batch["text"]):
+                    name = _name(tokens)
+                    if len(tokens) and name not in seen:
+                        seen.add(name)
+                        one, two = signatures(tokens, shared.value, frequent)
+                        here = one % np.uint64(LIST_PARTS) == part
+                        found.append(one[here])
+                        missed.append(two[here])
+                        names.append(name)
+                        sizes.append(len(tokens))
+                        many.append(len(found[-1]))
+                if found:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), many)),
+                         pa.array(np.repeat(np.array(sizes, np.int32), many)), pa.array(np.concatenate(missed).astype(np.int32))],
+                        ["signature", "set", "n", "missed"])
+
+        lists = staged(_with_partners(texts.select("text").mapInArrow(index, "signature long, set long, n int, missed int")), "signature_lists")
+        release_shuffles(docs.sparkSession)
+        return lists
+
+    lists = reduce(DataFrame.unionAll, [listed(part) for part in range(LIST_PARTS)])
 
     bits = described.where("n > 0").select("set", "n", "bits").dropDuplicates(["set"])
     near = lists.select("set", F.explode("partners").alias("other"))
@@ -397,11 +406,21 @@ def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each group of near copies, and every row that has none.
 
-    The row with the smallest key stays; null keys come last. Rows are told apart by a stored
-    number, so of rows with the same key, or with none, only near copies go.
+    The row with the smallest key stays; null keys come last. Rows are told apart by a hash of their
+    content, so of rows with the same key, or with none, only near copies go. ``docs`` must give the
+    same rows each time it is read.
     """
-    named = packed(docs, text).withColumn("row", F.struct(F.col(f"rest.{key}").isNull().alias("last"), F.col(f"rest.{key}").alias("key"), F.monotonically_increasing_id().alias("number")))
-    rows = staged(named, "numbered_rows")
-    # Mostly few rows go. What goes is stored, so that Spark knows its size and need not shuffle the texts while it is small.
-    gone = staged(near_copy_groups(rows, "row").where(F.col("row.number") != F.col("component_id.number")).select("row.number"), "copies")
-    return unpacked(rows.join(gone, F.col("row.number") == gone["number"], "left_anti"), docs.columns, text)
+    content = hashable(docs)
+    name = [F.xxhash64(*content).alias("a"), F.hash(*content).alias("b")]
+    row = F.struct(F.col(f"`{key}`").isNull().alias("last"), F.col(f"`{key}`").alias("key"), *name)
+    groups = near_copy_groups(docs.select(row.alias("row"), F.col(f"`{text}`").alias("text")), "row").where("n_shingles > 0")
+    # Only what goes and what is repeated is stored. Mostly that is little, and Spark need not shuffle the texts to leave it out.
+    other = (F.col("row.a") != F.col("component_id.a")) | (F.col("row.b") != F.col("component_id.b"))
+    copies = groups.groupBy("row.a", "row.b").agg(F.bool_or(other).alias("gone"), F.count(F.lit(1)).alias("many"))
+    copies = staged(copies.where("gone or many > 1"), "copies")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *name)
+    kept = rows.join(copies, ["a", "b"], "left_anti")
+    repeated = copies.where("not gone").select("a", "b")
+    if not repeated.isEmpty():
+        kept = kept.unionAll(rows.join(repeated, ["a", "b"], "left_semi").dropDuplicates(["a", "b"]))
+    return kept.select("row.*")

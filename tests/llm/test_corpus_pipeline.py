@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
 import corpus_pipeline
-from edupanel.llm import lines, packing
+from edupanel.llm import common, lines, near_copies, packing
 
 OWN = ["score", "known", "copies", "size", "n_lines", "n_dropped", "_row", "source_size", "target", "row", "rest", "doc", "gone", "part", "set", "length"]
 
@@ -58,3 +59,27 @@ def test_lines_go_by_hand(spark):
     assert any(n for _, n, _ in expected) and [(r.n_lines, r.n_dropped, r.text) for r in found] == expected
     long = spark.createDataFrame([("\n".join(f"line {i}" for i in range(20_000)),)] * 12, "text string")
     assert np.unique([r.n_dropped for r in lines.drop_shared_lines(long).collect()]).tolist() == [20_000]
+
+
+def test_near_copies_are_found_without_storing_the_texts_again(spark):
+    pick = random.Random(5)
+    texts = [" ".join(f"{pick.getrandbits(60):x}" for _ in range(1500)) for _ in range(60)]
+    rows = [(i, text, i % 7) for i, text in enumerate(texts)] + [(100 + i, texts[i] + " end", 1) for i in range(5)]
+    # Rows that come twice, without a key, and without words.
+    rows += [rows[0], rows[1], (None, texts[2], 1), (None, texts[2], 2), (200, " ", 1), (200, " ", 1), (None, None, None), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    common.release_staged(spark)
+    found = near_copies.one_of_each_group(docs).collect()
+    stored = [kind for folder in common._staged for _, kind in spark.read.parquet(folder).dtypes]
+    assert Counter(tuple(r) for r in found) == Counter(rows[:60] + rows[-4:])
+    assert stored and not any("string" in kind for kind in stored)
+
+
+def test_a_run_keeps_only_the_last_stored_stage(spark, tmp_path):
+    words = "the town hall of every old village stands near a river".split()
+    rows = [(i, " ".join(random.Random(i).choices(words, k=40)), "en", "s") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    folder = Path(spark.conf.get("spark.checkpoint.dir"), "edupanel-run")
+    before = {name: set(folder.glob(f"{name}/*")) for name, _ in corpus_pipeline.STAGES}
+    assert corpus_pipeline.run(spark, str(tmp_path)).count()
+    assert [len(set(folder.glob(f"{name}/*")) - old) for name, old in before.items()] == [0, 0, 0, 1, 0]
