@@ -64,3 +64,9 @@ def test_strict_run_fails_before_it_writes(spark, mid_dir, tmp_path):
     with pytest.raises(PN.YearTextError):
         R.combined_run(spark, mid_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_panel_merges_the_tables_that_grow_with_providers(spark, small_dir):
+    plan = PN.panel_all(Tables(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    # Rates, staff and providers are merged; only benchmarks, and load summed by provider-year while small, are broadcast.
+    assert plan.count("SortMergeJoin") >= 7 and plan.count("BroadcastExchange") <= 2
