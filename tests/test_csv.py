@@ -40,3 +40,9 @@ def test_reader_selects_by_header_name_and_strips_bom(spark):
 
     row = read_csv(spark, folder + "/averages.csv", SECTOR_AVERAGES).collect()[0]
     assert (row.TEQSA_type, row.ref_year, row.ssr_all_type_avg, row.ssr_salaried_type_avg) == ("university", 2016, 16.5, None)
+
+
+def test_large_tables_are_written_in_files_of_limited_rows(spark, tmp_path):
+    write_csv(spark.range(25).coalesce(1), f"{tmp_path}/rows.csv", file_rows=10)
+    assert len(list(tmp_path.glob("rows.csv/part-*.csv"))) == 3
+    assert spark.read.option("header", True).csv(f"{tmp_path}/rows.csv").count() == 25
