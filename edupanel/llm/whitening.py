@@ -130,6 +130,8 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # The next error is the square of this turn.
         if turned_by < CLOSE:
             break
+    # What the last turn has left of an angle between the vectors is squared too.
+    vectors = vectors @ (3 * np.eye(len(matrix)) - vectors.T @ vectors) / 2
     values = np.einsum("ij,ij->j", vectors, matrix @ vectors) / np.einsum("ij,ij->j", vectors, vectors)
     order = np.argsort(-values, kind="stable")
     values, vectors = values[order], vectors[:, order]
